@@ -29,6 +29,7 @@ work tables and retired snapshots are unregistered and left in place.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -58,6 +59,9 @@ class HistoryStore:
         self.spark = spark
         self.root = root
         self._made: set[str] = set()
+        # Snapshot tables are registered in the session catalog under names
+        # unique to this store, so two stores never share a catalog entry.
+        self._tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:10]
 
     # ----------------------------------------------------------------- layout
     def _table_dir(self, spec: HistorySpec) -> str:
@@ -111,8 +115,9 @@ class HistoryStore:
         folder = self.attempt_dir(spec, "create")
         path = fsx.join(folder, "history")
         n = self.bucket_count(spec)
-        self._write_bucketed(empty, f"{spec.table}_hist_new", path, spec.entity_key, n)
-        self.spark.sql(f"DROP TABLE IF EXISTS {_ident(spec.table + '_hist_new')}")
+        name = f"{spec.table}_hist_{self._tag}_new"
+        self._write_bucketed(empty, name, path, spec.entity_key, n)
+        self.spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
         return self._commit(
             spec,
             {"snapshot": path, "buckets": n, "batch_id": None, "clock": None, "files": [],
@@ -136,7 +141,7 @@ class HistoryStore:
         return max(spec.buckets, shuffle)
 
     def _snapshot_table(self, spec: HistorySpec, commit: dict) -> str:
-        return f"{spec.table}_hist_s{commit['seq']}"
+        return f"{spec.table}_hist_{self._tag}_s{commit['seq']}"
 
     def read_history(self, spec: HistorySpec) -> DataFrame:
         """The current history; raises :class:`MissingHistoryError` if there is none."""
