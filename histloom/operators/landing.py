@@ -56,14 +56,6 @@ def landing_order(spec: HistorySpec) -> list[Column]:
     ]
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _window_rank(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     w = Window.partitionBy(*spec.entity_key).orderBy(*landing_order(spec))
     return rows.withColumn(RANK_COLUMN, F.row_number().over(w).cast("long"))
@@ -93,13 +85,22 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, hot_key_rows: i
     )
     before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    s = F.broadcast(spans.select(*key, "_part", "_off", "_first"))
-    cond = _null_safe(placed, s, key) & (placed["_part"] == s["_part"])
-    out = placed.join(s, cond, "inner").select(
+    # Renamed, since the spans come from ``placed`` and are joined back to it.
+    s = F.broadcast(
+        spans.select(
+            *[F.col(k).alias("_s_" + k) for k in key],
+            F.col("_part").alias("_s_part"),
+            "_off",
+            "_first",
+        )
+    )
+    cond = placed["_part"] == s["_s_part"]
+    for k in key:
+        cond = cond & placed[k].eqNullSafe(s["_s_" + k])
+    return placed.join(s, cond, "inner").select(
         *[placed[c] for c in rows.columns],
         (s["_off"] + (placed["_idx"] - s["_first"]) + 1).cast("long").alias(RANK_COLUMN),
     )
-    return out
 
 
 def rank_landing(
@@ -120,11 +121,16 @@ def rank_landing(
     n_hot, hot_rows_total = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
     if n_hot == 0:
         return _window_rank(rows, spec).select(*cols, RANK_COLUMN)
-    hot_keys = hot.select(*key)
+    # The hot keys come from ``rows`` itself; renamed, so the join is not a self-join.
+    hot_keys = hot.select(*[F.col(k).alias("_hot_" + k) for k in key])
     if n_hot <= MAX_BROADCAST_KEYS:
         hot_keys = F.broadcast(hot_keys)
-    normal = rows.join(hot_keys, _null_safe(rows, hot_keys, key), "left_anti")
-    heavy = rows.join(hot_keys, _null_safe(rows, hot_keys, key), "left_semi")
+    on = None
+    for k in key:
+        term = rows[k].eqNullSafe(hot_keys["_hot_" + k])
+        on = term if on is None else on & term
+    normal = rows.join(hot_keys, on, "left_anti")
+    heavy = rows.join(hot_keys, on, "left_semi")
     ranked = _window_rank(normal, spec).select(*cols, RANK_COLUMN)
     ranked_heavy = _range_rank(heavy, spec, hot_rows_total, hot_key_rows).select(*cols, RANK_COLUMN)
     return ranked.unionByName(ranked_heavy)
