@@ -61,14 +61,16 @@ def _window_rank(rows: DataFrame, spec: HistorySpec) -> DataFrame:
     return rows.withColumn(RANK_COLUMN, F.row_number().over(w).cast("long"))
 
 
-def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, hot_key_rows: int) -> DataFrame:
+def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, n_keys: int, hot_key_rows: int) -> DataFrame:
     """Numbers rows of hot keys with a global sort instead of one task per key.
 
     Rows are range partitioned on (K, order), so a key may span several
     partitions.  After the sort, ``monotonically_increasing_id`` gives each row
-    its partition and position.  A small table of (K, partition) counts gives
-    each partition's offset within its key; it has at most one row per key and
-    partition boundary, so broadcasting it is safe.
+    its partition and position.  A table of (K, partition) counts gives each
+    partition's offset within its key.  It has at most ``n_keys + parts`` rows
+    (each partition boundary splits at most one key), a bound known before it
+    is built, so it is broadcast when that bound is under
+    :data:`MAX_BROADCAST_KEYS` and joined by shuffle otherwise.
     """
     key = spec.entity_key
     parts = max(1, min(MAX_HOT_PARTITIONS, math.ceil(n_rows / hot_key_rows)))
@@ -86,7 +88,7 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, hot_key_rows: i
     before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     # Renamed, since the spans come from ``placed`` and are joined back to it.
-    s = F.broadcast(
+    s = (
         spans.select(
             *[F.col(k).alias("_s_" + k) for k in key],
             F.col("_part").alias("_s_part"),
@@ -94,6 +96,8 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, hot_key_rows: i
             "_first",
         )
     )
+    if n_keys + parts <= MAX_BROADCAST_KEYS:
+        s = F.broadcast(s)
     cond = placed["_part"] == s["_s_part"]
     for k in key:
         cond = cond & placed[k].eqNullSafe(s["_s_" + k])
@@ -132,7 +136,7 @@ def rank_landing(
     normal = rows.join(hot_keys, on, "left_anti")
     heavy = rows.join(hot_keys, on, "left_semi")
     ranked = _window_rank(normal, spec).select(*cols, RANK_COLUMN)
-    ranked_heavy = _range_rank(heavy, spec, hot_rows_total, hot_key_rows).select(*cols, RANK_COLUMN)
+    ranked_heavy = _range_rank(heavy, spec, hot_rows_total, n_hot, hot_key_rows).select(*cols, RANK_COLUMN)
     return ranked.unionByName(ranked_heavy)
 
 
