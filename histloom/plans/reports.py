@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histloom.operators import audit, deletes, landing, merge, profile
+from histloom.operators import audit, deletes, landing, merge, profile, quality
 from histloom.plans import fin_core as fc
 from histloom.plans import sql
 from histloom.spec import RANK_COLUMN, HistorySpec, Run
@@ -153,6 +153,54 @@ def _validate_sql(spec: HistorySpec) -> str:
 VALIDATE_LANDING_SQL = f"{_validate_sql(ACCOUNT)} UNION ALL {_validate_sql(CONTACT)}"
 
 
+def environment_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed account and contact environment names that differ from their canonical spelling."""
+    return quality.environment_variants(
+        fc.landing(spark, data_dir, ACCOUNT), fc.history(spark, data_dir, ACCOUNT), ACCOUNT
+    ).unionByName(
+        quality.environment_variants(fc.landing(spark, data_dir, CONTACT), fc.history(spark, data_dir, CONTACT), CONTACT)
+    )
+
+
+def _variants_sql(spec: HistorySpec) -> str:
+    k, t = spec.primary_key, spec.table
+    return f"""
+SELECT '{t}' AS table_name, v.sys_environment_name, lower(trim(v.sys_environment_name)) AS canonical_name,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT v.{k}) AS BIGINT) AS n_keys,
+       CAST(count(DISTINCT v.{k}) FILTER (WHERE EXISTS (
+         SELECT 1 FROM (SELECT {k}, sys_environment_name FROM {t}_incr
+                        UNION ALL SELECT {k}, sys_environment_name FROM {t}_hist) c
+         WHERE c.{k} = v.{k} AND c.sys_environment_name = lower(trim(v.sys_environment_name))
+       )) AS BIGINT) AS n_split_keys
+FROM {t}_incr v
+WHERE v.sys_environment_name <> lower(trim(v.sys_environment_name))
+GROUP BY v.sys_environment_name
+"""
+
+
+ENVIRONMENT_VARIANTS_SQL = f"{_variants_sql(ACCOUNT)} UNION ALL {_variants_sql(CONTACT)}"
+
+
+def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed account file, the rows that repeat a version already in history."""
+    return quality.replayed_files(fc.landing(spark, data_dir, ACCOUNT), fc.history(spark, data_dir, ACCOUNT), ACCOUNT)
+
+
+REPLAYED_FILES_SQL = """
+SELECT sys_file_name, max(sys_file_dt) AS latest_file_dt, CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM account_hist h
+         WHERE h.account_id = l.account_id AND h.sys_environment_name = l.sys_environment_name AND h.ts = l.ts
+       )) AS BIGINT) AS seen_rows,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM account_hist h
+         WHERE h.account_id = l.account_id AND h.sys_environment_name = l.sys_environment_name AND h.ts = l.ts
+       )) = count(*) AS replay
+FROM account_incr l
+GROUP BY sys_file_name
+"""
+
+
 # ------------------------------------------------------------------ deletes
 
 
