@@ -113,11 +113,12 @@ def restart_drill(
             continue
 
 
-RESTART_STOPS = ("staged", "logged", "checked", "published")
+# Every step a load can stop after, before it is done.
+RESTART_STOPS = ("started", "staged", "merged", "logged", "checked", "published", "cleared")
 
 
 def load_history_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account load stopped after staging, logging, checking and publishing, then finished."""
+    """An account load stopped after each of its steps in turn, then finished."""
     return restart_drill(spark, data_dir, ACCOUNT, RESTART_STOPS, "load_history_restart").read_history(ACCOUNT)
 
 
