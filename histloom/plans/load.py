@@ -86,7 +86,13 @@ def load_history(
     is called with each step name in :data:`STEPS` as the job passes it.
     """
     step = on_step or (lambda _name: None)
-    spark.sparkContext.setJobGroup(f"load {spec.table} {run.batch_id}", f"history load of {spec.table}", True)
+    sc = spark.sparkContext
+    sc.setJobGroup(f"load {spec.table} {run.batch_id}", f"history load of {spec.table}", True)
+
+    def label(what: str) -> None:
+        sc.setJobDescription(f"{spec.table} {run.batch_id}: {what}")
+
+    label("read history")
     history = store.read_history(spec)
     step("started")
 
@@ -108,7 +114,9 @@ def load_history(
         return LoadResult(run.batch_id, "empty", files=files)
 
     folder = store.attempt_dir(spec, run.batch_id)
+    label("stage newest landed row per key")
     latest = store.stage(landing.latest_per_key(rows, spec), spec.work_table("ranked"), folder)
+    label("stage deleted keys")
     dkeys = store.stage(deletes.deleted_keys(feeds.collect(spec), spec), spec.work_table("deletes"), folder)
     step("staged")
 
@@ -118,15 +126,18 @@ def load_history(
     if colocated:
         inserts = merged.where(F.col(BRANCH) == "insert").repartition(store.bucket_count(spec), *spec.entity_key)
         merged = merged.where(F.col(BRANCH) != "insert").unionByName(inserts)
+    label("merge and write next history")
     nxt = store.write_history_work(spec, merged.drop(BRANCH), folder, realign=not colocated)
     step("merged")
 
+    label("count and log landed rows")
     flags = audit.current_version_flags(nxt, spec, run)
     counts = audit.load_counts_from_batch(rows, latest, flags, dkeys, spec)
     counts = store.stage(counts, spec.work_table("counts"), folder)
     store.write_log(audit.log_rows(counts, run))
     step("logged")
 
+    label("check duplicate current keys")
     dups = audit.duplicate_current_keys(nxt, spec).limit(5).collect()
     if dups:
         raise DuplicateKeyError(
@@ -134,6 +145,7 @@ def load_history(
             + _limit_text(dups, [*spec.entity_key, "n_current"])
         )
     logged = audit.logged_per_file(store.read_log(), run.batch_id)
+    label("reconcile landed and logged rows")
     bad = audit.reconcile_counts(landing.landed_per_file(rows, spec), logged).limit(5).collect()
     if bad:
         raise CountMismatchError(
@@ -142,6 +154,7 @@ def load_history(
         )
     step("checked")
 
+    label("publish")
     store.publish(spec, folder, run, files)
     step("published")
     if isinstance(source, FileLanding):
@@ -149,4 +162,5 @@ def load_history(
     step("cleared")
     store.drop_work_tables(spec)
     step("done")
+    sc.setJobDescription(None)
     return LoadResult(run.batch_id, "published", files=files)
