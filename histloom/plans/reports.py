@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from histloom.operators import audit, deletes, landing, merge, profile, quality
 from histloom.plans import fin_core as fc
 from histloom.plans import sql
-from histloom.spec import RANK_COLUMN, HistorySpec, Run
+from histloom.spec import COUNT_GROUP, RANK_COLUMN, HistorySpec, Run
 
 ACCOUNT, CONTACT, RUN = fc.ACCOUNT, fc.CONTACT, fc.EXAMPLE_RUN
 
@@ -439,8 +439,15 @@ QA_DELETED_SQL = f"{sql.prelude(ACCOUNT)} {sql.label_branch(ACCOUNT, 'Deleted Fr
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled account rows per file, environment, table, source system and label."""
-    return audit.load_counts(classify_landing(spark, data_dir))
+    """Labelled account rows per file, environment, table, source system and label.
+
+    Counted the way the load counts them: the newest row per key is labelled by
+    joins on K, and rows above it are counted as landed rows less newest rows,
+    so no landed row is ranked or labelled one by one.
+    """
+    i = inputs(spark, data_dir, ACCOUNT)
+    counts = audit.load_counts_from_batch(i.landing, i.latest, i.flags(), i.dkeys, ACCOUNT)
+    return counts.select(*COUNT_GROUP, "count_desc", "total_rows")
 
 
 LOAD_COUNTS_SQL = f"{sql.audit_prelude(ACCOUNT)} {sql.counts(ACCOUNT)}"
