@@ -123,11 +123,14 @@ def load_history(
     colocated = store.is_colocated(spec)
     changes = merge.change_summary(rows, spec)
     merged = merge.merge_history(history, latest, changes, dkeys, spec, run, colocated=colocated, with_branch=True)
-    if colocated:
+    # Rows of a bucketed snapshot keep their buckets when the count stays the
+    # same, so only the inserts move; otherwise every row is realigned once.
+    realign = store.needs_realign(spec)
+    if not realign:
         inserts = merged.where(F.col(BRANCH) == "insert").repartition(store.bucket_count(spec), *spec.entity_key)
         merged = merged.where(F.col(BRANCH) != "insert").unionByName(inserts)
     label("merge and write next history")
-    nxt = store.write_history_work(spec, merged.drop(BRANCH), folder, realign=not colocated)
+    nxt = store.write_history_work(spec, merged.drop(BRANCH), folder, realign=realign)
     step("merged")
 
     label("count and log landed rows")

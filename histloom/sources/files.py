@@ -59,6 +59,14 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> list[
     return sorted(out, key=lambda f: (f.modified_ms, f.path))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder, recursively); 0 if it is missing."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_names(spark: SparkSession, directory: str) -> list[str]:
     """Names of the entries of ``directory`` (files and folders)."""
     fs, p = _fs(spark, directory)

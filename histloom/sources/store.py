@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,10 @@ from histloom.spec import LOAD_LOG_SCHEMA, HistorySpec, MissingHistoryError, Run
 
 _SEQ_WIDTH = 10
 
+# Stored history per bucket that the bucket count aims at, and its upper bound.
+TARGET_BUCKET_BYTES = 1 << 30
+MAX_BUCKETS = 100_000
+
 
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -59,6 +64,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root
         self._made: set[str] = set()
+        self._buckets: dict[str, int] = {}
         # Snapshot tables are registered in the session catalog under names
         # unique to this store, so two stores never share a catalog entry.
         self._tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:10]
@@ -137,8 +143,32 @@ class HistoryStore:
 
     # ---------------------------------------------------------------- history
     def bucket_count(self, spec: HistorySpec) -> int:
-        shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(spec.buckets, shuffle)
+        """Buckets of the next snapshot, sized from the current one.
+
+        About :data:`TARGET_BUCKET_BYTES` of stored history per bucket, at least
+        ``spec.buckets`` and at least ``spark.sql.shuffle.partitions`` (below
+        that, Spark would shuffle the bucketed side of a join anyway), at most
+        :data:`MAX_BUCKETS`.  The current count is kept while it is within a
+        factor of two of that size and not below the floor, so loads stay
+        co-located and the history is realigned only when it has grown or
+        shrunk a lot.  The result is cached per snapshot, so a load that
+        writes and publishes sees one value.
+        """
+        commit = self.latest_commit(spec)
+        snapshot = commit["snapshot"] if commit else ""
+        if snapshot not in self._buckets:
+            floor = max(spec.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+            size = fsx.total_bytes(self.spark, snapshot) if snapshot else 0
+            want = max(floor, min(MAX_BUCKETS, math.ceil(size / TARGET_BUCKET_BYTES)))
+            have = int(commit["buckets"]) if commit and commit.get("buckets") else 0
+            keep = have >= floor and want / 2 <= have <= want * 2
+            self._buckets[snapshot] = have if keep else want
+        return self._buckets[snapshot]
+
+    def needs_realign(self, spec: HistorySpec) -> bool:
+        """True when the next snapshot's rows must be hash partitioned into buckets first."""
+        commit = self.latest_commit(spec)
+        return not (commit and commit.get("buckets")) or int(commit["buckets"]) != self.bucket_count(spec)
 
     def _snapshot_table(self, spec: HistorySpec, commit: dict) -> str:
         return f"{spec.table}_hist_{self._tag}_s{commit['seq']}"
