@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from histloom.sources import files as fsx
@@ -119,17 +120,27 @@ class FileLanding:
         self.pattern = pattern
         self.ledger = ledger
 
-    def retired(self) -> set[str]:
-        out: set[str] = set()
-        for name in fsx.list_names(self.spark, self.ledger):
-            if name.endswith(".json"):
-                out.update(json.loads(fsx.read_text(self.spark, fsx.join(self.ledger, name)))["files"])
-        return out
+    def retired_files(self) -> DataFrame:
+        """Paths recorded as loaded, one row per path and batch, read by Spark from the ledger."""
+        schema = "batch_id string, files array<string>"
+        if not fsx.list_names(self.spark, self.ledger):
+            return self.spark.createDataFrame([], "path string")
+        records = self.spark.read.schema(schema).json(fsx.join(self.ledger, "*.json"))
+        return records.select(F.explode("files").alias("path"))
 
     def pending_files(self) -> list[str]:
-        """Landed files not yet retired, oldest first."""
-        done = self.retired()
-        return [f.path for f in fsx.list_files(self.spark, self.directory, self.pattern) if f.path not in done]
+        """Landed files not yet retired, oldest first.
+
+        The folder listing is on the driver anyway; the ledger, which grows with
+        every load, is matched against it in a Spark anti join, so only the
+        pending part of the listing comes back.
+        """
+        listing = fsx.list_files(self.spark, self.directory, self.pattern)
+        if not listing or not fsx.list_names(self.spark, self.ledger):
+            return [f.path for f in listing]
+        listed = self.spark.createDataFrame([(f.path, i) for i, f in enumerate(listing)], "path string, pos long")
+        keep = listed.join(self.retired_files(), "path", "left_anti").select("pos").collect()
+        return [listing[i].path for i in sorted(r["pos"] for r in keep)]
 
     def read(self, paths: list[str] | None = None) -> DataFrame:
         return read_landing(self.spark, self.spec, self.pending_files() if paths is None else paths)
