@@ -7,7 +7,9 @@ keeps, under one root folder on shared storage:
     One record per published history snapshot.  The newest record names the
     current history.  A record is written under a temporary name and renamed,
     so publishing is one switch: readers see the old or the new history in
-    full, never none and never a mix.
+    full, never none and never a mix.  Beside each record, a marker
+    ``<seq>-<batch tag>.batch`` lets a load find whether its batch was
+    published without reading every record.
 ``<table>/runs/<batch>-<attempt>/``
     The work tables of one load attempt.  The merged history is written here,
     bucketed on the entity key, and becomes the new snapshot when published,
@@ -49,6 +51,13 @@ TARGET_BUCKET_BYTES = 1 << 30
 MAX_BUCKETS = 100_000
 
 
+def _batch_tag(batch_id: str | None) -> str:
+    """A short, file-name-safe tag of a batch id."""
+    if batch_id is None:
+        return "none"
+    return hashlib.sha1(batch_id.encode("utf-8")).hexdigest()[:16]
+
+
 def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -86,14 +95,21 @@ class HistoryStore:
         return FileLanding(self.spark, spec, directory, ledger=ledger, pattern=pattern)
 
     # ---------------------------------------------------------------- commits
+    def _commit_names(self, spec: HistorySpec) -> list[str]:
+        """Commit record names in sequence order: ``<seq>.json``."""
+        return sorted(n for n in fsx.list_names(self.spark, self._commit_dir(spec)) if n.endswith(".json"))
+
+    def _read_commit(self, spec: HistorySpec, name: str) -> dict:
+        return json.loads(fsx.read_text(self.spark, fsx.join(self._commit_dir(spec), name)))
+
     def commits(self, spec: HistorySpec) -> list[dict]:
-        d = self._commit_dir(spec)
-        names = [n for n in fsx.list_names(self.spark, d) if n.endswith(".json")]
-        return [json.loads(fsx.read_text(self.spark, fsx.join(d, n))) for n in sorted(names)]
+        """Every commit record, oldest first (one read per record)."""
+        return [self._read_commit(spec, n) for n in self._commit_names(spec)]
 
     def latest_commit(self, spec: HistorySpec) -> dict | None:
-        c = self.commits(spec)
-        return c[-1] if c else None
+        """The newest commit record: one listing and one read, however many loads ran."""
+        names = self._commit_names(spec)
+        return self._read_commit(spec, names[-1]) if names else None
 
     def history_exists(self, spec: HistorySpec) -> bool:
         return self.latest_commit(spec) is not None
@@ -104,7 +120,13 @@ class HistoryStore:
         record = {**record, "seq": seq, "previous": None if last is None else last["snapshot"]}
         d = self._commit_dir(spec)
         fsx.mkdirs(self.spark, d)
-        fsx.write_text(self.spark, fsx.join(d, f"{seq:0{_SEQ_WIDTH}d}.json"), json.dumps(record))
+        stem = f"{seq:0{_SEQ_WIDTH}d}"
+        # The batch marker comes first and only points at a sequence number; a
+        # marker whose record is missing or names another batch means nothing.
+        marker = fsx.join(d, f"{stem}-{_batch_tag(record.get('batch_id'))}.batch")
+        if not fsx.exists(self.spark, marker):
+            fsx.write_text(self.spark, marker, stem)
+        fsx.write_text(self.spark, fsx.join(d, f"{stem}.json"), json.dumps(record))
         return record
 
     def adopt_history(self, spec: HistorySpec, path: str) -> dict:
@@ -131,15 +153,21 @@ class HistoryStore:
         )
 
     def published(self, spec: HistorySpec, batch_id: str) -> dict | None:
-        """The commit that published ``batch_id``, if any."""
-        for c in reversed(self.commits(spec)):
-            if c.get("batch_id") == batch_id:
-                return c
-        return None
+        """The commit that published ``batch_id``, if any.
 
-    def last_clock(self, spec: HistorySpec) -> str | None:
-        clocks = [c["clock"] for c in self.commits(spec) if c.get("clock")]
-        return max(clocks) if clocks else None
+        Each commit has a marker named by its sequence number and a tag of its
+        batch id, so only records whose marker matches are read.
+        """
+        tag = f"-{_batch_tag(batch_id)}.batch"
+        names = fsx.list_names(self.spark, self._commit_dir(spec))
+        records = set(names)
+        for name in sorted((n for n in names if n.endswith(tag)), reverse=True):
+            record = name[: -len(tag)] + ".json"
+            if record in records:
+                c = self._read_commit(spec, record)
+                if c.get("batch_id") == batch_id:
+                    return c
+        return None
 
     # ---------------------------------------------------------------- history
     def bucket_count(self, spec: HistorySpec) -> int:
