@@ -7,10 +7,10 @@ rows, so nothing here sends a whole key to one task without need:
 * :func:`latest_per_key` keeps rank 1 with ``row_number() = 1``, which Spark
   plans as a partial top-1 per key before the shuffle (``WindowGroupLimit``),
   so a hot key is reduced to one row per map task before it moves.
-* :func:`rank_landing` numbers every row.  Keys with more rows than
-  ``hot_key_rows`` are split out and numbered through a range-partitioned
-  global sort, which spreads one key over many tasks; the rest use a plain
-  window.  Both paths number rows in the same total order, so rank 1 is the
+* :func:`rank_landing` numbers every row with :func:`number_within_key`.
+  Keys with more rows than ``hot_key_rows`` are split out and numbered
+  through a range-partitioned global sort, which spreads one key over many
+  tasks; the rest use a plain window.  Both paths number rows in the same total order, so rank 1 is the
   row :func:`latest_per_key` keeps.
 
 The order within a key is file time descending with NULL last, then file name
@@ -56,12 +56,20 @@ def landing_order(spec: HistorySpec) -> list[Column]:
     ]
 
 
-def _window_rank(rows: DataFrame, spec: HistorySpec) -> DataFrame:
-    w = Window.partitionBy(*spec.entity_key).orderBy(*landing_order(spec))
-    return rows.withColumn(RANK_COLUMN, F.row_number().over(w).cast("long"))
+def _window_number(rows: DataFrame, key: list[str], order: list[Column], out: str) -> DataFrame:
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn(out, F.row_number().over(w).cast("long"))
 
 
-def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, n_keys: int, hot_key_rows: int) -> DataFrame:
+def _range_number(
+    rows: DataFrame,
+    key: list[str],
+    order: list[Column],
+    out: str,
+    n_rows: int,
+    n_keys: int,
+    hot_key_rows: int,
+) -> DataFrame:
     """Numbers rows of hot keys with a global sort instead of one task per key.
 
     Rows are range partitioned on (K, order), so a key may span several
@@ -72,12 +80,11 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, n_keys: int, ho
     is built, so it is broadcast when that bound is under
     :data:`MAX_BROADCAST_KEYS` and joined by shuffle otherwise.
     """
-    key = spec.entity_key
     parts = max(1, min(MAX_HOT_PARTITIONS, math.ceil(n_rows / hot_key_rows)))
-    order = [*(F.col(k).asc_nulls_first() for k in key), *landing_order(spec)]
+    full = [*(F.col(k).asc_nulls_first() for k in key), *order]
     placed = (
-        rows.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(parts, *full)
+        .sortWithinPartitions(*full)
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
         .withColumn("_idx", F.col("_pos").bitwiseAND((1 << _POSITION_BITS) - 1))
@@ -88,13 +95,11 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, n_keys: int, ho
     before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     # Renamed, since the spans come from ``placed`` and are joined back to it.
-    s = (
-        spans.select(
-            *[F.col(k).alias("_s_" + k) for k in key],
-            F.col("_part").alias("_s_part"),
-            "_off",
-            "_first",
-        )
+    s = spans.select(
+        *[F.col(k).alias("_s_" + k) for k in key],
+        F.col("_part").alias("_s_part"),
+        "_off",
+        "_first",
     )
     if n_keys + parts <= MAX_BROADCAST_KEYS:
         s = F.broadcast(s)
@@ -103,28 +108,30 @@ def _range_rank(rows: DataFrame, spec: HistorySpec, n_rows: int, n_keys: int, ho
         cond = cond & placed[k].eqNullSafe(s["_s_" + k])
     return placed.join(s, cond, "inner").select(
         *[placed[c] for c in rows.columns],
-        (s["_off"] + (placed["_idx"] - s["_first"]) + 1).cast("long").alias(RANK_COLUMN),
+        (s["_off"] + (placed["_idx"] - s["_first"]) + 1).cast("long").alias(out),
     )
 
 
-def rank_landing(
-    landing: DataFrame,
-    spec: HistorySpec,
+def number_within_key(
+    rows: DataFrame,
+    key: list[str],
+    order: list[Column],
+    out: str,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Adds ``key_sequence_num``: 1, 2, ... within K, newest file first.
+    """Adds ``out``: 1, 2, ... within each key in ``order``, which must be a total order.
 
-    Every landed row is kept.  NULL key values group with NULL.  Runs one
-    aggregation up front to find keys with more than ``hot_key_rows`` rows.
+    Runs one aggregation up front to find keys with more than ``hot_key_rows``
+    rows.  Those are numbered through a range-partitioned sort, which spreads
+    one key over many tasks; the rest use a plain window.  NULL key values
+    group with NULL.
     """
-    key = spec.entity_key
-    cols = landing.columns
-    rows = with_row_id(landing)
+    cols = rows.columns
     counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_key_rows)
     n_hot, hot_rows_total = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
     if n_hot == 0:
-        return _window_rank(rows, spec).select(*cols, RANK_COLUMN)
+        return _window_number(rows, key, order, out).select(*cols, out)
     # The hot keys come from ``rows`` itself; renamed, so the join is not a self-join.
     hot_keys = hot.select(*[F.col(k).alias("_hot_" + k) for k in key])
     if n_hot <= MAX_BROADCAST_KEYS:
@@ -135,9 +142,25 @@ def rank_landing(
         on = term if on is None else on & term
     normal = rows.join(hot_keys, on, "left_anti")
     heavy = rows.join(hot_keys, on, "left_semi")
-    ranked = _window_rank(normal, spec).select(*cols, RANK_COLUMN)
-    ranked_heavy = _range_rank(heavy, spec, hot_rows_total, n_hot, hot_key_rows).select(*cols, RANK_COLUMN)
-    return ranked.unionByName(ranked_heavy)
+    numbered = _window_number(normal, key, order, out).select(*cols, out)
+    numbered_heavy = _range_number(heavy, key, order, out, hot_rows_total, n_hot, hot_key_rows)
+    return numbered.unionByName(numbered_heavy.select(*cols, out))
+
+
+def rank_landing(
+    landing: DataFrame,
+    spec: HistorySpec,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+) -> DataFrame:
+    """Adds ``key_sequence_num``: 1, 2, ... within K, newest file first.
+
+    Every landed row is kept; keys with more than ``hot_key_rows`` rows are
+    spread over many tasks (see :func:`number_within_key`).
+    """
+    numbered = number_within_key(
+        with_row_id(landing), spec.entity_key, landing_order(spec), RANK_COLUMN, hot_key_rows
+    )
+    return numbered.select(*landing.columns, RANK_COLUMN)
 
 
 def latest_per_key(landing: DataFrame, spec: HistorySpec) -> DataFrame:

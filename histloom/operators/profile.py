@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from histloom.functions.stamps import ntz
+from histloom.operators.landing import DEFAULT_HOT_KEY_ROWS, number_within_key
 from histloom.spec import HistorySpec
 
 CURRENT = "sys_current_ind"
@@ -105,3 +106,47 @@ def history_overlaps(history: DataFrame, spec: HistorySpec) -> DataFrame:
         F.col("a._from").alias("first_from"),
         F.col("b._from").alias("second_from"),
     )
+
+
+def column_changes(history: DataFrame, spec: HistorySpec, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Per load day and payload column: version transitions, and how many changed the column.
+
+    A transition is a version and the one before it in the same key, in
+    order of effective-from time (then end time and token).  A column changed
+    when the two values differ, NULL against a value counting as a change.
+    Key and token columns are left out.  ``load_day`` is the day of the later
+    version's effective-from time.
+
+    Versions are numbered within their key (keys with more than
+    ``hot_key_rows`` versions are spread over many tasks), and each version
+    meets its predecessor in an equi-join on (K, position), whose keys are
+    unique, so no key is handled by one task whole.
+    """
+    key = spec.entity_key
+    cols = [c for c in spec.payload_columns if c not in (*spec.key, spec.version)]
+    base = history.select(*key, FROM, TO, spec.version, *cols).withColumn("_rid", F.monotonically_increasing_id())
+    order = [
+        F.col(FROM).asc_nulls_last(),
+        F.col(TO).asc_nulls_last(),
+        F.col(spec.version).asc_nulls_last(),
+        F.col("_rid").asc(),
+    ]
+    numbered = number_within_key(base, key, order, "_pos", hot_key_rows)
+    prev = numbered.select(
+        *[F.col(k).alias("_p_" + k) for k in key],
+        (F.col("_pos") + 1).alias("_p_pos"),
+        *[F.col(c).alias("_p_" + c) for c in cols],
+    )
+    cond = F.col("_pos") == F.col("_p_pos")
+    for k in key:
+        cond = cond & (F.col(k) == F.col("_p_" + k))
+    pairs = numbered.join(prev, cond, "inner")
+    changed = [
+        F.sum(F.when(F.col(c).eqNullSafe(F.col("_p_" + c)), 0).otherwise(1)).cast("long").alias(c) for c in cols
+    ]
+    per_day = pairs.groupBy(F.to_date(FROM).alias("load_day")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_transitions"), *changed
+    )
+    return per_day.unpivot(["load_day", "n_transitions"], cols, "column_name", "n_changed").select(
+        F.lit(spec.table).alias("table_name"), "column_name", "load_day", "n_transitions", "n_changed"
+    )

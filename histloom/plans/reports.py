@@ -201,6 +201,37 @@ GROUP BY sys_file_name
 """
 
 
+def history_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day and payload column of account and contact history, how often versions changed it."""
+    return profile.column_changes(fc.history(spark, data_dir, ACCOUNT), ACCOUNT).unionByName(
+        profile.column_changes(fc.history(spark, data_dir, CONTACT), CONTACT)
+    )
+
+
+def _column_changes_sql(spec: HistorySpec) -> str:
+    t, k = spec.table, spec.primary_key
+    cols = [c for c in spec.payload_columns if c not in (*spec.key, spec.version)]
+    flags = ", ".join(f"CAST(c.{c} IS DISTINCT FROM p.{c} AS INTEGER) AS {c}" for c in cols)
+    sums = ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in cols)
+    return f"""
+SELECT * FROM (
+  WITH n AS (
+    SELECT *, row_number() OVER (PARTITION BY {k}, sys_environment_name
+                                 ORDER BY sys_effective_from_dt, sys_effective_to_dt, ts) AS pos
+    FROM {t}_hist),
+  d AS (
+    SELECT CAST(c.sys_effective_from_dt AS DATE) AS load_day, {flags}
+    FROM n c JOIN n p
+      ON c.{k} = p.{k} AND c.sys_environment_name = p.sys_environment_name AND c.pos = p.pos + 1),
+  g AS (SELECT load_day, CAST(count(*) AS BIGINT) AS n_transitions, {sums} FROM d GROUP BY load_day)
+  SELECT '{t}' AS table_name, column_name, load_day, n_transitions, n_changed
+  FROM (UNPIVOT g ON {", ".join(cols)} INTO NAME column_name VALUE n_changed)
+)"""
+
+
+HISTORY_COLUMN_CHANGES_SQL = f"{_column_changes_sql(ACCOUNT)} UNION ALL {_column_changes_sql(CONTACT)}"
+
+
 # ------------------------------------------------------------------ deletes
 
 

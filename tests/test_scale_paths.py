@@ -6,6 +6,8 @@
   top-k before the shuffle, no cartesian or nested-loop join, no Python in the
   merge, and filters pushed into the scan.
 * The daily backfill must end where loading each day in turn ends.
+* Column changes between versions must not depend on which numbering path
+  a key takes.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import datetime as dt
 import random
 
 from builders import ITEM, RUN, feeds, history_df, landed, landing_df, version, write_parquet
-from histloom.operators import deletes, landing, merge
+from histloom.operators import deletes, landing, merge, profile
 from histloom.plans.backfill import load_daily
 from histloom.plans.load import load_history
 from histloom.sources.store import HistoryStore
@@ -160,3 +162,36 @@ def test_backfill_equals_one_load_per_day(spark, scratch):
     assert [opened[(1, t)] - clock for t in (1, 3, 2)] == [dt.timedelta(hours=h) for h in (1, 2, 3)]
     assert [r[1] for r in got if r[0] == 1 and r[2] == 1] == [2]
     assert len(got) == 6
+
+
+def _python_column_changes(rows):
+    """(column, day, transitions, changed) from consecutive versions of each key."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r[0], r[5]), []).append(r)
+    days = {}
+    for versions in by_key.values():
+        versions.sort(key=lambda r: (r[9], r[10], r[2]))
+        for before, after in zip(versions, versions[1:]):
+            d = after[9].date()
+            n, changed = days.get(d, (0, 0))
+            days[d] = (n + 1, changed + (before[1] != after[1]))
+    return sorted(("item", "name", d, n, c) for d, (n, c) in days.items())
+
+
+def test_column_changes_split_path_matches_python(spark, scratch):
+    rnd = random.Random(3)
+    rows = []
+    for f in range(1, 28):
+        rows.append(version(1, f, f, current=0, name=rnd.choice(["a", "b", None])))
+    rows.append(version(1, 99, 28, name="a"))
+    for i in range(2, 12):
+        for f in range(1, rnd.randint(2, 5)):
+            rows.append(version(i, f, f, current=0, name=rnd.choice(["x", "y"])))
+    rows.append(version(12, 1, 3, env="test"))
+    path = write_parquet(history_df(spark, rows).repartition(4), f"{scratch}/hist")
+    history = spark.read.parquet(path)
+    want = _python_column_changes(rows)
+    for threshold in (1_000_000, 5):
+        got = profile.column_changes(history, ITEM, hot_key_rows=threshold)
+        assert sorted(map(tuple, got.collect())) == want
