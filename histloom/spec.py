@@ -121,8 +121,11 @@ class HistorySpec:
     """Description of one history table.
 
     ``payload`` is the list of payload fields in table order; it must hold the
-    primary key and the version token.  ``key`` is the primary key (one or more
-    columns); the entity key K is the primary key plus the environment column.
+    primary key and the version token.  ``key`` is the primary key; the entity
+    key K is the primary key plus the environment column.  Ranking, merging
+    and auditing work on K whatever its width, but both delete feeds name a
+    deleted row by one ``record_key``, so a load with deletes needs a
+    single-column key (:attr:`primary_key` raises otherwise).
     """
 
     table: str
