@@ -271,10 +271,10 @@ def merge_summary(merged_with_branch: DataFrame) -> DataFrame:
     )
 
 
-def insert_rejections(
+def rejection_flags(
     latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec
 ) -> DataFrame:
-    """Why newest landed rows did not become versions, as three flags.
+    """Every newest landed row with the three insert rules it fails, as flags.
 
     ``seen_ts`` joins the distinct (K, token) pairs of history, ``stale_file``
     compares with the latest file time per key, ``deleted_key`` joins D; all
@@ -302,9 +302,36 @@ def insert_rejections(
         F.coalesce(F.col("_hmax") >= F.col(spec.file_dt), F.lit(False)).alias("stale_file"),
         F.coalesce(F.col("_del"), F.lit(False)).alias("deleted_key"),
     )
+    return out
+
+
+def insert_rejections(
+    latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec
+) -> DataFrame:
+    """Why newest landed rows did not become versions: the rows that fail a rule, with flags."""
+    out = rejection_flags(latest, history, dkeys, spec)
     return out.where(F.col("seen_ts") | F.col("stale_file") | F.col("deleted_key"))
 
 
+def rejections_per_file(
+    latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec
+) -> DataFrame:
+    """Per landed file: newest rows, how many fail each insert rule, and how many fail any.
+
+    A file whose newest rows are mostly stale or seen arrived late or was
+    landed again.  One aggregation over the flags, partial on the map side.
+    """
+    f = rejection_flags(latest, history, dkeys, spec)
+    rules = ("seen_ts", "stale_file", "deleted_key")
+    return f.groupBy(spec.file_name).agg(
+        F.count(F.lit(1)).cast("long").alias("n_newest"),
+        *[F.count(F.when(F.col(r), 1)).cast("long").alias("n_" + r) for r in rules],
+        F.count(F.when(F.col("seen_ts") | F.col("stale_file") | F.col("deleted_key"), 1))
+        .cast("long")
+        .alias("n_rejected"),
+    )
+
+
 __all__ = [
     "BRANCHES",
     "change_summary",
@@ -323,6 +350,8 @@ __all__ = [
     "merge_history",
     "merge_summary",
     "open_versions",
+    "rejection_flags",
+    "rejections_per_file",
     "stamp_inserts",
     "unchanged_current",
 ]

@@ -422,6 +422,29 @@ WHERE seen_ts OR stale_file OR deleted_key
 """
 
 
+def rejected_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed account file, how many newest rows each insert rule rejects."""
+    i = inputs(spark, data_dir, ACCOUNT)
+    return merge.rejections_per_file(i.latest, i.history, i.dkeys, ACCOUNT)
+
+
+REJECTED_ROWS_PER_FILE_SQL = f"""{sql.prelude(ACCOUNT)}
+SELECT sys_file_name, CAST(count(*) AS BIGINT) AS n_newest,
+       CAST(count(*) FILTER (WHERE seen_ts) AS BIGINT) AS n_seen_ts,
+       CAST(count(*) FILTER (WHERE stale_file) AS BIGINT) AS n_stale_file,
+       CAST(count(*) FILTER (WHERE deleted_key) AS BIGINT) AS n_deleted_key,
+       CAST(count(*) FILTER (WHERE seen_ts OR stale_file OR deleted_key) AS BIGINT) AS n_rejected
+FROM (
+  SELECT r.sys_file_name,
+         {sql.seen_ts(ACCOUNT)} AS seen_ts,
+         EXISTS (SELECT 1 FROM h WHERE {sql.match(ACCOUNT, 'h', 'r')} AND h.sys_file_dt >= r.sys_file_dt)
+           AS stale_file,
+         {sql.deleted(ACCOUNT, 'r')} AS deleted_key
+  FROM r WHERE r.key_sequence_num = 1) x
+GROUP BY sys_file_name
+"""
+
+
 # -------------------------------------------------------------------- audit
 
 
