@@ -8,7 +8,6 @@ payload columns that such ties can change are left out of the comparison.
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import os
 
