@@ -40,7 +40,7 @@ CURRENT = "sys_current_ind"
 
 
 def _out_columns(spec: HistorySpec) -> list[str]:
-    return [spec.primary_key, spec.file_name, spec.environment, "sys_table_name", "sys_source_system_name"]
+    return [*spec.key, spec.file_name, spec.environment, "sys_table_name", "sys_source_system_name"]
 
 
 def current_version_flags(merged: DataFrame, spec: HistorySpec, run: Run) -> DataFrame:

@@ -34,6 +34,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histloom.operators import audit, deletes, landing, merge
 from histloom.operators.merge import BRANCH
@@ -44,14 +45,26 @@ from histloom.spec import CountMismatchError, DuplicateKeyError, HistorySpec, Ru
 
 @dataclass(frozen=True)
 class DeleteSources:
-    """The two delete feeds and the table-id lookup."""
+    """The two delete feeds and the table-id lookup.
 
-    feed: DataFrame
-    lookup: DataFrame
-    sync_log: DataFrame
+    Both feeds name a deleted row by one key column.  A table whose key has
+    more columns is loaded with ``DeleteSources()`` (no feeds), which deletes
+    nothing; giving feeds for such a table is an error, not a silent no-op.
+    """
+
+    feed: DataFrame | None = None
+    lookup: DataFrame | None = None
+    sync_log: DataFrame | None = None
     columns: deletes.DeleteFeedColumns = deletes.FEED
 
     def collect(self, spec: HistorySpec) -> DataFrame:
+        if self.feed is None and self.sync_log is None:
+            spark = SparkSession.getActiveSession()
+            fields = [f for f in spec.payload if f.name in spec.key]
+            schema = T.StructType([*fields, T.StructField(spec.environment, T.StringType())])
+            return spark.createDataFrame([], schema).select(*spec.key, spec.environment)
+        if self.feed is None or self.lookup is None or self.sync_log is None:
+            raise ValueError("give the id-coded feed, its lookup and the sync log together, or none")
         return deletes.collect_deletes(self.feed, self.lookup, self.sync_log, spec, self.columns)
 
 
