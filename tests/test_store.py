@@ -55,3 +55,43 @@ def test_bucket_count_follows_size_and_floor(spark, scratch, monkeypatch):
 
     assert [r for r in first if r[0] not in (2, 3)] == [r for r in final if r[0] not in (2, 3)]
     assert [r[1:3] for r in final if r[0] in (2, 3)] == [(1, 0), (2, 1), (1, 0), (2, 1)]
+
+
+def _scans(node, under_exchange=False, out=None):
+    """(root paths, whether a shuffle is above) for every file scan in a physical plan."""
+    out = [] if out is None else out
+    name = node.nodeName()
+    shuffled = under_exchange or name.startswith("Exchange")
+    if node.getClass().getSimpleName() == "FileSourceScanExec":
+        paths = node.relation().location().rootPaths()
+        out.append(([str(paths.apply(i)) for i in range(paths.size())], shuffled))
+    children = node.children()
+    for i in range(children.size()):
+        _scans(children.apply(i), shuffled, out)
+    return out
+
+
+def test_second_load_reads_bucketed_history_without_a_shuffle(spark, scratch):
+    from histloom.operators import deletes, landing, merge
+
+    hist = write_parquet(history_df(spark, [version(i, 1, 1) for i in range(1, 30)]), f"{scratch}/hist")
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.adopt_history(ITEM, hist)
+    _load(spark, store, scratch, [landed(1, 2, 2), landed(40, 1, 2)], 1)
+    assert store.is_colocated(ITEM) and not store.needs_realign(ITEM)
+
+    history = store.read_history(ITEM)
+    rows = spark.read.parquet(write_parquet(landing_df(spark, [landed(2, 2, 3), landed(41, 1, 3)]), f"{scratch}/next"))
+    latest = landing.latest_per_key(rows, ITEM)
+    changes = merge.change_summary(rows, ITEM)
+    dkeys = deletes.deleted_keys(feeds(spark).collect(ITEM), ITEM)
+    merged = merge.merge_history(history, latest, changes, dkeys, ITEM, RUN.later("batch-2", hours=2), colocated=True)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        scans = _scans(merged._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    snapshot = store.latest_commit(ITEM)["snapshot"]
+    history_scans = [shuffled for paths, shuffled in scans if any(snapshot.rstrip("/") in p for p in paths)]
+    assert history_scans, scans
+    assert not any(history_scans), scans
