@@ -1,8 +1,10 @@
-"""Bucket sizing of stored history, and loads that keep or change the bucket count."""
+"""Bucket sizing of stored history, loads that keep or change the bucket count, and the
+shuffle-free read of bucketed history by the next load."""
 
 from __future__ import annotations
 
 from builders import ITEM, RUN, feeds, history_df, landed, landing_df, version, write_parquet
+from histloom.operators import deletes, landing, merge
 from histloom.plans.load import load_history
 from histloom.sources import store as store_module
 from histloom.sources.store import HistoryStore
@@ -72,8 +74,6 @@ def _scans(node, under_exchange=False, out=None):
 
 
 def test_second_load_reads_bucketed_history_without_a_shuffle(spark, scratch):
-    from histloom.operators import deletes, landing, merge
-
     hist = write_parquet(history_df(spark, [version(i, 1, 1) for i in range(1, 30)]), f"{scratch}/hist")
     store = HistoryStore(spark, f"{scratch}/store")
     store.adopt_history(ITEM, hist)
