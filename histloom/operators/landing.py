@@ -85,30 +85,30 @@ def _range_number(
     placed = (
         rows.repartitionByRange(parts, *full)
         .sortWithinPartitions(*full)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
-        .withColumn("_idx", F.col("_pos").bitwiseAND((1 << _POSITION_BITS) - 1))
+        .withColumn("_nwk_pos", F.monotonically_increasing_id())
+        .withColumn("_nwk_part", F.shiftright("_nwk_pos", _POSITION_BITS))
+        .withColumn("_nwk_idx", F.col("_nwk_pos").bitwiseAND((1 << _POSITION_BITS) - 1))
     )
-    spans = placed.groupBy(*key, "_part").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first")
+    spans = placed.groupBy(*key, "_nwk_part").agg(
+        F.count(F.lit(1)).alias("_nwk_cnt"), F.min("_nwk_idx").alias("_nwk_first")
     )
-    before = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    before = Window.partitionBy(*key).orderBy("_nwk_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_nwk_off", F.coalesce(F.sum("_nwk_cnt").over(before), F.lit(0)))
     # Renamed, since the spans come from ``placed`` and are joined back to it.
     s = spans.select(
-        *[F.col(k).alias("_s_" + k) for k in key],
-        F.col("_part").alias("_s_part"),
-        "_off",
-        "_first",
+        *[F.col(k).alias("_nwk_s_" + k) for k in key],
+        F.col("_nwk_part").alias("_nwk_s_part"),
+        "_nwk_off",
+        "_nwk_first",
     )
     if n_keys + parts <= MAX_BROADCAST_KEYS:
         s = F.broadcast(s)
-    cond = placed["_part"] == s["_s_part"]
+    cond = placed["_nwk_part"] == s["_nwk_s_part"]
     for k in key:
-        cond = cond & placed[k].eqNullSafe(s["_s_" + k])
+        cond = cond & placed[k].eqNullSafe(s["_nwk_s_" + k])
     return placed.join(s, cond, "inner").select(
         *[placed[c] for c in rows.columns],
-        (s["_off"] + (placed["_idx"] - s["_first"]) + 1).cast("long").alias(out),
+        (s["_nwk_off"] + (placed["_nwk_idx"] - s["_nwk_first"]) + 1).cast("long").alias(out),
     )
 
 
@@ -127,18 +127,21 @@ def number_within_key(
     group with NULL.
     """
     cols = rows.columns
-    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_key_rows)
-    n_hot, hot_rows_total = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_n"), F.lit(0))).first()
+    clash = [c for c in cols if c == out or c.startswith("_nwk_")]
+    if clash:
+        raise ValueError(f"columns {clash} clash with the numbering's own columns")
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_nwk_n"))
+    hot = counts.where(F.col("_nwk_n") > hot_key_rows)
+    n_hot, hot_rows_total = hot.agg(F.count(F.lit(1)), F.coalesce(F.sum("_nwk_n"), F.lit(0))).first()
     if n_hot == 0:
         return _window_number(rows, key, order, out).select(*cols, out)
     # The hot keys come from ``rows`` itself; renamed, so the join is not a self-join.
-    hot_keys = hot.select(*[F.col(k).alias("_hot_" + k) for k in key])
+    hot_keys = hot.select(*[F.col(k).alias("_nwk_hot_" + k) for k in key])
     if n_hot <= MAX_BROADCAST_KEYS:
         hot_keys = F.broadcast(hot_keys)
     on = None
     for k in key:
-        term = rows[k].eqNullSafe(hot_keys["_hot_" + k])
+        term = rows[k].eqNullSafe(hot_keys["_nwk_hot_" + k])
         on = term if on is None else on & term
     normal = rows.join(hot_keys, on, "left_anti")
     heavy = rows.join(hot_keys, on, "left_semi")

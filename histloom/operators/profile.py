@@ -71,40 +71,54 @@ def closed_only_keys(history: DataFrame, dkeys: DataFrame, spec: HistorySpec) ->
     return keep.join(dkeys.select(*spec.entity_key), spec.entity_key, "left_anti").select(*keep.columns)
 
 
-def history_overlaps(history: DataFrame, spec: HistorySpec) -> DataFrame:
+def history_overlaps(history: DataFrame, spec: HistorySpec, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Pairs of versions of one key whose validity intervals overlap (ends inclusive).
 
-    A sweep in from-order marks the rows that start before an earlier row
-    ends; only keys with such a row are paired, so a sound history costs one
-    window and no join work.
+    Versions are numbered within their key by effective-from time.  The later
+    versions that can overlap version ``a`` are then exactly positions
+    ``a + 1 .. j``, where ``j`` counts the versions starting at or before the
+    end of ``a``.  ``j`` comes from one sort of start and end events per key:
+    starts at or before an end event are its position among all events less
+    its position among end events.  Each range is exploded into candidate
+    positions, which meet their version in an equi-join on (K, position).
+    The work is proportional to the pairs found, a sound history yields no
+    candidates, and every numbering spreads a hot key over many tasks.
     """
     key = spec.entity_key
     rows = history.where(F.col(FROM).isNotNull() & F.col(TO).isNotNull()).select(
         *key, F.col(FROM).alias("_from"), F.col(TO).alias("_to")
     )
-    order = Window.partitionBy(*key).orderBy("_from", "_to")
-    swept = rows.withColumn("_pos", F.row_number().over(order)).withColumn(
-        "_reach", F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_rid", F.monotonically_increasing_id())
+    by_from = [F.col("_from").asc(), F.col("_to").asc(), F.col("_rid").asc()]
+    numbered = number_within_key(rows, key, by_from, "_pos", hot_key_rows)
+
+    starts = numbered.select(*key, F.col("_from").alias("_t"), F.lit(0).alias("_kind"), "_pos")
+    ends = numbered.select(*key, F.col("_to").alias("_t"), F.lit(1).alias("_kind"), "_pos")
+    event_order = [F.col("_t").asc(), F.col("_kind").asc(), F.col("_pos").asc()]
+    events = number_within_key(starts.unionByName(ends), key, event_order, "_ev", hot_key_rows)
+    end_rank = number_within_key(ends, key, event_order, "_er", hot_key_rows)
+    reach = events.where(F.col("_kind") == 1).join(end_rank, [*key, "_t", "_kind", "_pos"], "inner").select(
+        *key, "_pos", (F.col("_ev") - F.col("_er")).alias("_j")
     )
-    late = swept.where(F.col("_reach") >= F.col("_from"))
-    suspects = swept.join(late.select(*key).distinct(), key, "left_semi")
-    a = suspects.select(*[F.col(c).alias("_a_" + c) for c in key], "_from", "_to", "_pos").alias("a")
-    b = late.select(*key, "_from", "_to", "_pos").alias("b")
-    cond = F.lit(True)
-    for c in key:
-        cond = cond & (F.col("a._a_" + c).eqNullSafe(F.col("b." + c)))
-    cond = (
-        cond
-        & (F.col("a._pos") < F.col("b._pos"))
-        & (F.col("b._from") <= F.col("a._to"))
-        & (F.col("a._from") <= F.col("b._to"))
+    candidates = (
+        reach.where(F.col("_j") > F.col("_pos"))
+        .select(*key, F.col("_pos").alias("_a_pos"), F.explode(F.sequence(F.col("_pos") + 1, F.col("_j"))).alias("_b_pos"))
     )
-    return a.join(b, cond, "inner").select(
+    a = numbered.select(*[F.col(k).alias("_a_" + k) for k in key], F.col("_pos").alias("_ap"), F.col("_from").alias("_af"), F.col("_to").alias("_at"))
+    cond_a = F.col("_a_pos") == F.col("_ap")
+    for k in key:
+        cond_a = cond_a & (F.col(k) == F.col("_a_" + k))
+    b = numbered.select(*[F.col(k).alias("_b_" + k) for k in key], F.col("_pos").alias("_bp"), F.col("_from").alias("_bf"), F.col("_to").alias("_bt"))
+    cond_b = F.col("_b_pos") == F.col("_bp")
+    for k in key:
+        cond_b = cond_b & (F.col(k) == F.col("_b_" + k))
+    pairs = candidates.join(a, cond_a, "inner").join(b, cond_b, "inner")
+    return pairs.where((F.col("_bf") <= F.col("_at")) & (F.col("_af") <= F.col("_bt"))).select(
         F.lit(spec.table).alias("table_name"),
-        F.col("b." + spec.primary_key).cast("long").alias("record_key"),
-        F.col("b." + spec.environment).alias("sys_environment_name"),
-        F.col("a._from").alias("first_from"),
-        F.col("b._from").alias("second_from"),
+        F.col(spec.primary_key).cast("long").alias("record_key"),
+        F.col(spec.environment).alias("sys_environment_name"),
+        F.col("_af").alias("first_from"),
+        F.col("_bf").alias("second_from"),
     )
 
 

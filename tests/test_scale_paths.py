@@ -195,3 +195,41 @@ def test_column_changes_split_path_matches_python(spark, scratch):
     for threshold in (1_000_000, 5):
         got = profile.column_changes(history, ITEM, hot_key_rows=threshold)
         assert sorted(map(tuple, got.collect())) == want
+
+
+def _python_overlaps(rows):
+    by_key = {}
+    for r in rows:
+        if r[9] is not None and r[10] is not None:
+            by_key.setdefault((r[0], r[5]), []).append((r[9], r[10]))
+    out = []
+    for (k, env), spans in by_key.items():
+        spans.sort()
+        for i, (af, at) in enumerate(spans):
+            for bf, bt in spans[i + 1:]:
+                if bf <= at and af <= bt:
+                    out.append(("item", k, env, af, bf))
+    return sorted(out)
+
+
+def test_overlaps_match_python_on_both_paths(spark, scratch):
+    rnd = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, n in ((1, 60), (2, 5), (3, 1), (4, 8)):
+        for _ in range(n):
+            start = base + dt.timedelta(days=rnd.randint(0, 40))
+            end = start + dt.timedelta(days=rnd.randint(-3, 6))  # some end before they start
+            r = list(version(i, rnd.randint(1, 99), 1))
+            r[9], r[10] = start, end
+            rows.append(tuple(r))
+    r = list(version(4, 1, 1, env="test"))
+    r[9], r[10] = base, None
+    rows.append(tuple(r))
+    path = write_parquet(history_df(spark, rows).repartition(3), f"{scratch}/hist")
+    history = spark.read.parquet(path)
+    want = _python_overlaps(rows)
+    assert len(want) > 50
+    for threshold in (1_000_000, 10):
+        got = profile.history_overlaps(history, ITEM, hot_key_rows=threshold)
+        assert sorted(map(tuple, got.collect())) == want
