@@ -1,9 +1,11 @@
 """Reports over a history table: point-in-time views, profiles and soundness.
 
 Validity is load time: a version is valid from the run that inserted it to
-just before the run that closed it.  Groups here are per key K, and a key's
-versions grow by at most one per load, so a per-key window is bounded by the
-number of loads, not by the data size.
+just before the run that closed it.  Per-key profiles are aggregations,
+partial on the map side.  The reports that compare a version with its
+neighbours number the versions within their key first (spreading a key with
+many versions over many tasks) and then join on (K, position), whose keys
+are unique, so no key is handled by one task whole.
 """
 
 from __future__ import annotations
