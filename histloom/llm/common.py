@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histloom.sources import files as fsx
 
@@ -68,5 +69,14 @@ def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     return x
 
 
-def as_long(numbers: np.ndarray) -> pa.Array:
-    return pa.array(numbers.view(np.int64))
+
+#: Rows of a few numbers that may be sent to every task (about 32 MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it is counted as small; else Spark moves both sides of a join.
+
+    Meant for stored tables of a few numeric columns, which are cheap to count.
+    """
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
