@@ -36,6 +36,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Sets that may differ in no more shingles than this sign with pairs of parts.
 PAIRED_PARTS = 3
+#: Each round tries this many times the pivots of the one before.
+PIVOT_GROWTH = 4
 
 
 def shingles(text: bytes, size: int, numbers: WordNumbers) -> np.ndarray:
@@ -134,11 +136,8 @@ def _members(size: int):
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, owners: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) of sets that are similar enough, by exact counts."""
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    ids = sent_if_small(stored(needed.join(owners, "set").select("set", "id"), "compared"))
-    members = texts.join(ids, "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
     left, right = (members.select(F.col("set").alias(c), F.col("members").alias(f"in_{c}")) for c in "ab")
     both = F.size(F.array_intersect("in_a", "in_b"))
     union = F.size("in_a") + F.size("in_b") - both
@@ -166,6 +165,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rank = Window.partitionBy("set")
     open_rows = stored(open_rows.withColumn("company", F.sum("company").over(rank)), "shared")
 
+    ids = stored(open_rows.select("set").distinct().join(owners, "set"), "candidates")
+    members = known.join(sent_if_small(ids), "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
+    members = stored(members.dropDuplicates(["set"]), "members")
+
     links, roots, pivots = None, None, 1
     while not open_rows.isEmpty():
         place = F.row_number().over(same.orderBy(F.desc("company"), "set"))
@@ -178,13 +181,14 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
             pairs = pairs.join(a, "set", "left").join(b, "b", "left")
             pairs = pairs.where("not coalesce(root_set = root_b, false)")
         pairs = stored(pairs.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct(), "pairs")
-        found = stored(_linked(pairs, known, owners, size, percent), "linked")
-        links = found if links is None else links.union(found)
-        roots = connected(links)
+        found = stored(_linked(pairs, members, percent), "linked")
+        if roots is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = connected(links)
         rest = ranked.where(F.col("place") > pivots).drop("place").join(roots, F.col("set") == F.col("node"), "left")
         root = F.coalesce("root", "set")
         rest = rest.withColumns({"low": F.min(root).over(same), "high": F.max(root).over(same)}).where("low < high")
-        open_rows, pivots = stored(rest.select("sign", "set", "n", "company"), "shared"), pivots * 2
+        open_rows, pivots = stored(rest.select("sign", "set", "n", "company"), "shared"), pivots * PIVOT_GROWTH
 
     if roots is None:
         grouped = described.withColumn("class", F.col("set"))

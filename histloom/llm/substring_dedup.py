@@ -12,7 +12,7 @@ inside a window is therefore the same wherever that window occurs.  Each window
 is filed under the highest such name it has.  Only windows filed under a name
 that two documents share can repeat, and only those are compared in full.
 
-Both comparisons are one shuffle each of two numbers a row.  Windows are compared
+Both comparisons are one shuffle each of a few numbers a row.  Windows are compared
 by 64-bit hashes of their words.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from histloom.llm.common import WordNumbers, as_long, mixed, table, unused_name, utf8_values
+from histloom.llm.common import WordNumbers, mixed, table, unused_name, utf8_values
 
 WINDOW_WORDS = 13
 PAIR_ROUNDS = 3
@@ -144,8 +144,35 @@ def _numbers() -> WordNumbers:
     return numbers
 
 
-def _rows(key: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([as_long(key), pa.array(ids)], names=["key", "id"])
+#: What a task knows of a row's key within its own batch of documents.
+ALONE, FIRST, LATER = 0, 1, 2
+
+
+def _rows(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each key and document of a batch, the smallest document of a key marked.
+
+    A key that very many documents have would burden one task.  So only its first
+    row in a batch keeps the key; the others are settled here, and get a key of
+    their own, from which ``_key`` restores the old one.
+    """
+    key, doc = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0, np.int64), *ids])
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
+    key, doc = key[new], doc[new]
+    same = np.zeros(len(key) + 1, bool)
+    same[1:-1] = key[1:] == key[:-1]
+    state = np.where(same[:-1], LATER, np.where(same[1:], FIRST, ALONE)).astype(np.int8)
+    key = np.where(state == LATER, key ^ (doc << 32), key)
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(state), pa.array(doc)], names=["key", "state", "id"])
+
+
+def _key() -> Column:
+    return F.when(F.col("state") == LATER, F.col("key").bitwiseXOR(F.shiftleft("id", 32))).otherwise(F.col("key"))
+
+
+ROWS = "key long, state byte, id long"
 
 
 def _name_rows(size: int):
@@ -154,28 +181,33 @@ def _name_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _numbers()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found, owners = batch.column(0).to_numpy(), [], []
             for text, words, whole in _Texts(utf8_values(batch.column(1)), numbers).windows(size):
                 names = window_names(words, size)[whole]
                 new = np.r_[True, (names[1:] != names[:-1]) | (text[1:] != text[:-1])][: len(names)]
-                yield _rows(names[new], ids[text[new]])
+                found.append(names[new].view(np.int64))
+                owners.append(ids[text[new]])
+            yield _rows(found, owners)
 
     return run
 
 
-def _window_rows(size: int):
-    """Rows (window, document) of the windows filed under one of the document's shared names."""
+def _window_rows(size: int, text_at: int):
+    """Rows (window, document) of the windows filed under a shared name; the last two columns hold id and names."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _numbers()
         for batch in batches:
-            ids, shared = batch.column(0).to_numpy(), batch.column(2)
+            batch = batch.filter(batch.column(batch.num_columns - 2).is_valid())
+            ids, shared, found, owners = batch.column(batch.num_columns - 2).to_numpy(), batch.column(batch.num_columns - 1), [], []
             owner = np.repeat(np.arange(len(ids)), np.diff(shared.offsets.to_numpy())).astype(np.uint64)
             wanted = mixed(shared.flatten().to_numpy().view(np.uint64), owner)
-            for text, words, whole in _Texts(utf8_values(batch.column(1)), numbers).windows(size):
+            for text, words, whole in _Texts(utf8_values(batch.column(text_at)), numbers).windows(size):
                 names = window_names(words, size)[whole]
                 use = np.isin(mixed(names, text.astype(np.uint64)), wanted)
-                yield _rows(window_numbers(words, size)[whole[use]], ids[text[use]])
+                found.append(window_numbers(words, size)[whole[use]].view(np.int64))
+                owners.append(ids[text[use]])
+            yield _rows(found, owners)
 
     return run
 
@@ -233,22 +265,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     total, removed = unused_name(docs, "n_words", "n_removed")
     side_id, side = unused_name(docs, "side_id", "side")
-    known = docs.where(F.col(id_column).isNotNull())
-    pair = known.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    text_at = docs.columns.index(text_column)
+    pair = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long"), text_column)
 
-    def by_document(rows: DataFrame, keep: Column) -> DataFrame:
+    def attached(rows: DataFrame, keep: Column) -> DataFrame:
+        """``docs`` with the kept keys of each; joined alike both times, so Spark moves the texts once."""
         same = Window.partitionBy("key")
-        kept = rows.select("key", "id", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
-        return kept.where(keep).groupBy("id").agg(F.collect_set("key").alias("keys"))
-
-    names = by_document(pair.mapInArrow(_name_rows(size), "key long, id long"), F.col("first") < F.col("last"))
-    with_names = pair.join(names.hint("shuffle_hash"), "id").select("id", "text", "keys")
-    windows = with_names.mapInArrow(_window_rows(size), "key long, id long")
-    repeats = by_document(windows, F.col("first") < F.col("id"))
-    repeats = repeats.select(F.col("id").alias(side_id), F.col("keys").alias(side))
-    joined = docs.join(repeats.hint("shuffle_hash"), F.col(id_column) == F.col(side_id), "left").drop(side_id)
+        seen = rows.select("*", *(f("id").over(same).alias(n) for f, n in ((F.min, "first"), (F.max, "last"))),
+                           F.max("state").over(same).alias("most"))
+        keys = seen.where(keep).groupBy(F.col("id").alias(side_id)).agg(F.collect_set(_key()).alias(side))
+        return docs.join(keys.hint("shuffle_hash"), F.col(id_column).cast("long") == F.col(side_id), "left")
+
+    shared = attached(pair.mapInArrow(_name_rows(size), ROWS), (F.col("first") < F.col("last")) | (F.col("most") > ALONE))
+    repeats = attached(shared.mapInArrow(_window_rows(size, text_at), ROWS),
+                       (F.col("first") < F.col("id")) | (F.col("state") == LATER))
+    joined = repeats.drop(side_id)
     schema = T.StructType([*docs.schema.fields, T.StructField(total, T.LongType()), T.StructField(removed, T.LongType())])
-    return joined.mapInArrow(_cut(size, docs.columns.index(text_column)), schema)
+    return joined.mapInArrow(_cut(size, text_at), schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
