@@ -36,6 +36,8 @@ MAX_CHARS = 32
 SMOOTHING, STRANGE = 0.05, 1e-7
 #: Texts scored together.
 BLOCK = 2000
+#: Words in one forward pass, few enough for the processor's cache.
+TOGETHER = 4000
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
@@ -98,7 +100,8 @@ class WordChances(dict):
             self.forget()
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.new:
-            self.logs = np.concatenate([self.logs, self.forward([w.decode().lower() for w in self.new])])
+            texts = [w.decode().lower() for w in self.new]
+            self.logs = np.concatenate([self.logs, *(self.forward(texts[i : i + TOGETHER]) for i in range(0, len(texts), TOGETHER))])
             self.new = []
         return numbers
 
