@@ -12,9 +12,11 @@ percentage; a group is what links connect.  No link is missed:
 - Only sets that share a signature are compared, by exact counts.
 
 A signature may belong to thousands of near copies.  They are not compared pair by
-pair: each round compares the members with a few pivots, those with the most
-company, and a signature is done once its members are connected or all its pivots
-have been tried.  Equal sets count as one member throughout.
+pair.  First the members are compared with one pivot, the one with the most company.
+Sets that are not connected then must also share one of their rarest shingles, which
+leaves few candidates.  These are compared with a few more pivots each round, until
+the members of each group are connected or all have been tried.  Equal sets count
+as one member throughout.
 """
 
 from __future__ import annotations
@@ -144,6 +146,28 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def _rare_groups(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Rows like those of signatures, for the rarest shingles of ``sets`` (set, n).
+
+    Sets of at least ``percent`` similarity share one of their first shingles, the
+    rarest first, where "first" leaves out as many as they must have in common less one.
+    """
+    each = members.join(sets, "set").select("set", "n", F.explode("members").alias("sign"))
+    each = each.withColumn("company", F.count("*").over(Window.partitionBy("sign")))
+    order, own = F.sort_array(F.collect_list(F.struct("company", "sign"))), F.count_if(F.col("company") == 1)
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    rare = each.groupBy("set", "n").agg(order.alias("rare"), own.alias("own"))
+    rare = rare.select("set", "n", "own", F.posexplode(F.slice("rare", F.lit(1), first)).alias("at", "rare"))
+    return rare.select("rare.sign", "set", "n", "own", "at", "rare.company").where("company > 1")
+
+
+def _unconnected(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of signatures whose members are not all connected yet, each with its ``root``."""
+    same = Window.partitionBy("sign")
+    joined = rows.drop("root").join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
+    return joined.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)}).where("low < high").drop("low", "high", "node")
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs``: ``id``, ``n_shingles`` and ``group``, the smallest id that links lead to.
@@ -163,7 +187,8 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = shared.where("low < high").select("sign", "set", "n").distinct()
     open_rows = stored(shared.withColumn("company", F.count("*").over(same)), "shared")
     rank = Window.partitionBy("set")
-    open_rows = stored(open_rows.withColumn("company", F.sum("company").over(rank)), "shared")
+    open_rows = open_rows.withColumns({"company": F.sum("company").over(rank), "own": F.lit(0).cast("long"), "at": F.lit(0), "root": F.col("set")})
+    open_rows = stored(open_rows, "shared")
 
     ids = stored(open_rows.select("set").distinct().join(owners, "set"), "candidates")
     members = known.join(sent_if_small(ids), "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
@@ -173,22 +198,22 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     while not open_rows.isEmpty():
         place = F.row_number().over(same.orderBy(F.desc("company"), "set"))
         ranked = stored(open_rows.withColumn("place", place), "ranked")
-        chosen = ranked.where(F.col("place") <= pivots).select("sign", F.col("set").alias("b"), F.col("n").alias("m"), F.col("place").alias("at"))
-        pairs = ranked.join(chosen, "sign").where("place > at")
-        pairs = pairs.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-        if roots is not None:
-            a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in ("set", "b"))
-            pairs = pairs.join(a, "set", "left").join(b, "b", "left")
-            pairs = pairs.where("not coalesce(root_set = root_b, false)")
-        pairs = stored(pairs.select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b")).distinct(), "pairs")
+        chosen = ranked.where(F.col("place") <= pivots).select(
+            "sign", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "own", "at", "root", "place")))
+        # they have at most so much in common: without what only one has, and from their first common shingle on
+        most = F.least((F.col("n") + F.col("n_b") - F.col("own") - F.col("own_b")) / 2, F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
+        alike = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) & (most * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
+        pairs = ranked.join(chosen, "sign").where((F.col("place") > F.col("place_b")) & (F.col("root") != F.col("root_b")) & alike)
+        pairs = stored(pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct(), "pairs")
         found = stored(_linked(pairs, members, percent), "linked")
         if roots is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = connected(links)
-        rest = ranked.where(F.col("place") > pivots).drop("place").join(roots, F.col("set") == F.col("node"), "left")
-        root = F.coalesce("root", "set")
-        rest = rest.withColumns({"low": F.min(root).over(same), "high": F.max(root).over(same)}).where("low < high")
-        open_rows, pivots = stored(rest.select("sign", "set", "n", "company"), "shared"), pivots * PIVOT_GROWTH
+        rest = stored(_unconnected(ranked.where(F.col("place") > pivots).drop("place"), roots), "shared")
+        if pivots == 1 and not rest.isEmpty():
+            # many members of a signature may be alike but not linked; their rare shingles tell them apart
+            rest = stored(_unconnected(_rare_groups(rest.select("set", "n").distinct(), members, percent), roots), "shared")
+        open_rows, pivots = rest, pivots * PIVOT_GROWTH
 
     if roots is None:
         grouped = described.withColumn("class", F.col("set"))
