@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histloom.functions.keys import key_not_null
+from histloom.sources import files as fsx
 from histloom.spec import RANK_COLUMN, HistorySpec
 
 ROW_ID = "_row_id"
@@ -35,9 +36,6 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are broadcast when splitting them out; more keys
 # than that take a shuffled join instead.
 MAX_BROADCAST_KEYS = 1_000_000
-# Upper bound on range partitions for the hot keys.
-MAX_HOT_PARTITIONS = 10_000
-
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -73,14 +71,16 @@ def _range_number(
     """Numbers rows of hot keys with a global sort instead of one task per key.
 
     Rows are range partitioned on (K, order), so a key may span several
-    partitions.  After the sort, ``monotonically_increasing_id`` gives each row
+    partitions.  Spark samples the rows to choose the ranges, so two runs may
+    choose differently; the sorted rows are therefore written to shared storage
+    once, and both the counts and the result read them from there.  After the sort, ``monotonically_increasing_id`` gives each row
     its partition and position.  A table of (K, partition) counts gives each
     partition's offset within its key.  It has at most ``n_keys + parts`` rows
     (each partition boundary splits at most one key), a bound known before it
     is built, so it is broadcast when that bound is under
     :data:`MAX_BROADCAST_KEYS` and joined by shuffle otherwise.
     """
-    parts = max(1, min(MAX_HOT_PARTITIONS, math.ceil(n_rows / hot_key_rows)))
+    parts = max(1, math.ceil(n_rows / hot_key_rows))
     full = [*(F.col(k).asc_nulls_first() for k in key), *order]
     placed = (
         rows.repartitionByRange(parts, *full)
@@ -89,6 +89,9 @@ def _range_number(
         .withColumn("_nwk_part", F.shiftright("_nwk_pos", _POSITION_BITS))
         .withColumn("_nwk_idx", F.col("_nwk_pos").bitwiseAND((1 << _POSITION_BITS) - 1))
     )
+    path = fsx.scratch_root(rows.sparkSession, "numbered")
+    placed.write.parquet(path)
+    placed = rows.sparkSession.read.schema(placed.schema).parquet(path)
     spans = placed.groupBy(*key, "_nwk_part").agg(
         F.count(F.lit(1)).alias("_nwk_cnt"), F.min("_nwk_idx").alias("_nwk_first")
     )

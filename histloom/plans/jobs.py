@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from histloom.operators import audit, deletes, landing, merge
 from histloom.plans import fin_core as fc
-from histloom.plans import sql
 from histloom.plans.backfill import load_daily
 from histloom.plans.load import load_history as run_load
 from histloom.sources import files as fsx
@@ -248,33 +247,13 @@ def stream_landed_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.running_counts(spark, fsx.join(root, "counts"), ACCOUNT.file_name)
 
 
-# Reference SQL of the jobs above (DuckDB over the folder's tables).
-LOAD_HISTORY_SQL = sql.merge_sql(ACCOUNT)
-PUBLISH_HISTORY_SQL = LOAD_HISTORY_SQL
-WRITE_BUCKETED_SQL = LOAD_HISTORY_SQL
-LOAD_HISTORY_RESTART_SQL = LOAD_HISTORY_SQL
-LOAD_HISTORY_STREAM_SQL = LOAD_HISTORY_SQL
-LOAD_HISTORY_STREAM_RESTART_SQL = LOAD_HISTORY_SQL
 LOAD_ANY_TABLE_SQL = "SELECT * FROM contact_hist"
 READ_HISTORY_SQL = "SELECT * FROM account_hist"
-STAGE_TABLE_SQL = sql.ranked(ACCOUNT)
+
+
 CLEAR_LANDING_SQL = (
     "SELECT CAST(count(*) AS BIGINT) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM account_incr"
 )
 STREAM_LANDED_PER_FILE_SQL = (
     "SELECT sys_file_name, CAST(count(*) AS BIGINT) AS total_rows FROM account_incr GROUP BY sys_file_name"
 )
-INITIAL_LOAD_SQL = (
-    f"WITH r AS ({sql.ranked(ACCOUNT)}), d AS ({sql.deletes(ACCOUNT)}), "
-    "h AS (SELECT * FROM account_hist WHERE false) "
-    f"{sql.branch(ACCOUNT, 'insert')}"
-)
-APPEND_LOAD_LOG_SQL = f"""{sql.audit_prelude(ACCOUNT)}
-SELECT * FROM load_log
-UNION ALL
-SELECT '{RUN.batch_id}' AS batch_id, sys_file_name AS dest_file_name, sys_environment_name AS environment_name,
-       sys_table_name AS table_name, sys_source_system_name AS source_system_name, count_desc, total_rows,
-       {sql.CLOCK} AS sys_inserted_dt, '{RUN.pipeline_run_id}' AS sys_inserted_by,
-       '{RUN.parent_pipeline_run_id}' AS parent_pipeline_run_id
-FROM ({sql.counts(ACCOUNT)}) c
-"""

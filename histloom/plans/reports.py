@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from histloom.operators import audit, deletes, landing, merge, profile, quality
 from histloom.plans import fin_core as fc
-from histloom.plans import sql
 from histloom.spec import COUNT_GROUP, RANK_COLUMN, HistorySpec, Run
 
 ACCOUNT, CONTACT, RUN = fc.ACCOUNT, fc.CONTACT, fc.EXAMPLE_RUN
@@ -77,19 +76,11 @@ def rank_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.rank_landing(fc.landing(spark, data_dir, ACCOUNT), ACCOUNT)
 
 
-RANK_LANDING_SQL = sql.ranked(ACCOUNT)
-
-
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed row of each account key."""
     return landing.latest_per_key(fc.landing(spark, data_dir, ACCOUNT), ACCOUNT)
 
 
-LATEST_PER_KEY_SQL = (
-    f"SELECT {sql.landing_cols(ACCOUNT, 'r')} FROM ({sql.ranked(ACCOUNT)}) r WHERE r.key_sequence_num = 1"
-)
-
-
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed account rows; zero stops a load."""
     return landing.batch_row_count(fc.landing(spark, data_dir, ACCOUNT))
@@ -263,9 +254,6 @@ def collect_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.feeds(spark, data_dir).collect(ACCOUNT)
 
 
-COLLECT_DELETES_SQL = sql.deletes(ACCOUNT)
-
-
 def deletes_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deleted keys of every source table, with how often each was reported."""
     return deletes.deletes_by_table(
@@ -291,17 +279,11 @@ def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs(spark, data_dir, ACCOUNT).merged()
 
 
-MERGE_HISTORY_SQL = sql.merge_sql(ACCOUNT)
-
-
 def merge_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next contact history by the same rules; NULL keys, tokens and file times occur."""
     return inputs(spark, data_dir, CONTACT).merged()
 
 
-MERGE_CONTACT_HISTORY_SQL = sql.merge_sql(CONTACT)
-
-
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account snapshot: the open version of every key."""
     return merge.current_rows(fc.history(spark, data_dir, ACCOUNT))
@@ -324,127 +306,65 @@ def unchanged_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.unchanged_current(i.history, i.changes, i.dkeys, ACCOUNT, RUN)
 
 
-UNCHANGED_CURRENT_SQL = f"{sql.prelude(ACCOUNT)} {sql.branch(ACCOUNT, 'carry_current')}"
-
-
 def expire_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account versions replaced by a newer landed token, closed."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.expire_updated(i.history, i.changes, i.dkeys, ACCOUNT, RUN)
 
 
-EXPIRE_UPDATED_SQL = f"{sql.prelude(ACCOUNT)} {sql.branch(ACCOUNT, 'expire_update')}"
-
-
 def expire_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account versions of deleted keys, closed and flagged."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.expire_deleted(i.history, i.dkeys, ACCOUNT, RUN)
 
 
-EXPIRE_DELETED_SQL = f"{sql.prelude(ACCOUNT)} {sql.branch(ACCOUNT, 'expire_delete')}"
-
-
 def close_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current account versions ended by an update or a delete."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.close_versions(i.history, i.changes, i.dkeys, ACCOUNT, RUN)
 
 
-CLOSE_VERSIONS_SQL = (
-    f"{sql.prelude(ACCOUNT)} ({sql.branch(ACCOUNT, 'expire_update')}) "
-    f"UNION ALL ({sql.branch(ACCOUNT, 'expire_delete')})"
-)
-
-
 def drop_seen_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed account rows whose token no version of their key has."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.drop_seen_versions(i.ranked, i.history, ACCOUNT)
 
 
-DROP_SEEN_VERSIONS_SQL = f"{sql.prelude(ACCOUNT)} SELECT r.* FROM r WHERE NOT {sql.seen_ts(ACCOUNT)}"
-
-
 def drop_stale_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed account rows from a file later than every version of their key."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.drop_stale_files(i.ranked, i.history, ACCOUNT)
 
 
-DROP_STALE_FILES_SQL = f"{sql.prelude(ACCOUNT)} SELECT r.* FROM r WHERE NOT {sql.stale_file(ACCOUNT)}"
-
-
 def drop_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed account rows whose key is not deleted."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.drop_deleted_keys(i.ranked, i.dkeys, ACCOUNT)
 
 
-DROP_DELETED_KEYS_SQL = f"{sql.prelude(ACCOUNT)} SELECT r.* FROM r WHERE NOT {sql.deleted(ACCOUNT, 'r')}"
-
-
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest landed account rows that pass every insert rule, stamped as open."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.open_versions(i.latest, i.history, i.dkeys, ACCOUNT, RUN)
 
 
-OPEN_VERSIONS_SQL = f"{sql.prelude(ACCOUNT)} {sql.branch(ACCOUNT, 'insert')}"
-
-
 def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each merge branch produced in one account load."""
     return merge.merge_summary(inputs(spark, data_dir, ACCOUNT).merged(with_branch=True))
 
 
-MERGE_SUMMARY_SQL = f"{sql.prelude(ACCOUNT)} " + " UNION ALL ".join(
-    f"SELECT '{b}' AS branch, CAST(count(*) AS BIGINT) AS n FROM ({sql.branch(ACCOUNT, b)}) x"
-    for b in merge.BRANCHES
-)
-
-
 def insert_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why newest landed account rows did not become versions."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.insert_rejections(i.latest, i.history, i.dkeys, ACCOUNT)
 
 
-INSERT_REJECTIONS_SQL = f"""{sql.prelude(ACCOUNT)}
-SELECT * FROM (
-  SELECT r.account_id, r.sys_environment_name, r.sys_file_name, r.ts,
-         {sql.seen_ts(ACCOUNT)} AS seen_ts,
-         EXISTS (SELECT 1 FROM h WHERE {sql.match(ACCOUNT, 'h', 'r')} AND h.sys_file_dt >= r.sys_file_dt)
-           AS stale_file,
-         {sql.deleted(ACCOUNT, 'r')} AS deleted_key
-  FROM r WHERE r.key_sequence_num = 1) x
-WHERE seen_ts OR stale_file OR deleted_key
-"""
-
-
 def rejected_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed account file, how many newest rows each insert rule rejects."""
     i = inputs(spark, data_dir, ACCOUNT)
     return merge.rejections_per_file(i.latest, i.history, i.dkeys, ACCOUNT)
 
 
-REJECTED_ROWS_PER_FILE_SQL = f"""{sql.prelude(ACCOUNT)}
-SELECT sys_file_name, CAST(count(*) AS BIGINT) AS n_newest,
-       CAST(count(*) FILTER (WHERE seen_ts) AS BIGINT) AS n_seen_ts,
-       CAST(count(*) FILTER (WHERE stale_file) AS BIGINT) AS n_stale_file,
-       CAST(count(*) FILTER (WHERE deleted_key) AS BIGINT) AS n_deleted_key,
-       CAST(count(*) FILTER (WHERE seen_ts OR stale_file OR deleted_key) AS BIGINT) AS n_rejected
-FROM (
-  SELECT r.sys_file_name,
-         {sql.seen_ts(ACCOUNT)} AS seen_ts,
-         EXISTS (SELECT 1 FROM h WHERE {sql.match(ACCOUNT, 'h', 'r')} AND h.sys_file_dt >= r.sys_file_dt)
-           AS stale_file,
-         {sql.deleted(ACCOUNT, 'r')} AS deleted_key
-  FROM r WHERE r.key_sequence_num = 1) x
-GROUP BY sys_file_name
-"""
-
-
 # -------------------------------------------------------------------- audit
 
 
@@ -454,44 +374,29 @@ def classify_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.classify_landing(i.ranked, i.flags(), i.dkeys, ACCOUNT)
 
 
-CLASSIFY_LANDING_SQL = f"{sql.audit_prelude(ACCOUNT)} {sql.classified(ACCOUNT)}"
-
-
 def qa_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-1 account rows whose key has a current version stamped by this run."""
     i = inputs(spark, data_dir, ACCOUNT)
     return audit.qa_new_rows(i.ranked, i.flags(), ACCOUNT)
 
 
-QA_NEW_ROWS_SQL = f"{sql.audit_prelude(ACCOUNT)} {sql.label_branch(ACCOUNT, 'CTAS New Row')}"
-
-
 def qa_no_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-1 account rows whose key kept a current version of an earlier run."""
     i = inputs(spark, data_dir, ACCOUNT)
     return audit.qa_no_change(i.ranked, i.flags(), ACCOUNT)
 
 
-QA_NO_CHANGE_SQL = f"{sql.audit_prelude(ACCOUNT)} {sql.label_branch(ACCOUNT, 'CTAS No Change')}"
-
-
 def qa_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account rows superseded by a newer row of the same key in this batch."""
     return audit.qa_duplicates(rank_landing(spark, data_dir), ACCOUNT)
 
 
-QA_DUPLICATES_SQL = f"{sql.prelude(ACCOUNT)} {sql.label_branch(ACCOUNT, 'Duplicate In External Files')}"
-
-
 def qa_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-1 account rows whose key is deleted."""
     i = inputs(spark, data_dir, ACCOUNT)
     return audit.qa_deleted(i.ranked, i.dkeys, ACCOUNT)
 
 
-QA_DELETED_SQL = f"{sql.prelude(ACCOUNT)} {sql.label_branch(ACCOUNT, 'Deleted From Source')}"
-
-
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled account rows per file, environment, table, source system and label.
 
@@ -504,9 +409,6 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*COUNT_GROUP, "count_desc", "total_rows")
 
 
-LOAD_COUNTS_SQL = f"{sql.audit_prelude(ACCOUNT)} {sql.counts(ACCOUNT)}"
-
-
 def logged_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged rows per batch and file, read back from the load log."""
     return audit.logged_per_file(fc.load_log(spark, data_dir))
@@ -530,37 +432,17 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_counts(landed, logged)
 
 
-RECONCILE_COUNTS_SQL = f"""{sql.audit_prelude(CONTACT)},
-c AS ({sql.counts(CONTACT)}),
-landed AS (SELECT sys_file_name, CAST(count(*) AS BIGINT) AS total_rows FROM contact_incr GROUP BY 1),
-logged AS (SELECT sys_file_name, CAST(sum(total_rows) AS BIGINT) AS total_rows FROM c GROUP BY 1)
-SELECT * FROM landed EXCEPT SELECT * FROM logged
-"""
-
-
 def duplicate_current_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact keys the merge leaves with more than one current version."""
     return audit.duplicate_current_keys(inputs(spark, data_dir, CONTACT).merged(), CONTACT)
 
 
-DUPLICATE_CURRENT_KEYS_SQL = f"""{sql.audit_prelude(CONTACT)}
-SELECT contact_id, sys_environment_name, CAST(count(*) AS BIGINT) AS n_current FROM n
-WHERE sys_current_ind = 1 GROUP BY contact_id, sys_environment_name HAVING count(*) > 1
-"""
-
-
 def unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-1 contact rows that get no audit label in the contact load."""
     i = inputs(spark, data_dir, CONTACT)
     return audit.unlabelled_rows(i.ranked, i.flags(), i.dkeys, CONTACT)
 
 
-UNLABELLED_ROWS_SQL = f"""{sql.audit_prelude(CONTACT)}
-SELECT r.* FROM r WHERE r.key_sequence_num = 1 AND NOT {sql.stamped_now(CONTACT)}
-AND NOT {sql.stamped_before(CONTACT)} AND NOT {sql.deleted(CONTACT, 'r')}
-"""
-
-
 def log_history_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged new-row counts of earlier loads that the histories do not hold."""
     hist = {s.table: (fc.history(spark, data_dir, s), s) for s in (ACCOUNT, CONTACT)}
@@ -659,15 +541,6 @@ def closed_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.closed_only_keys(fc.history(spark, data_dir, ACCOUNT), d, ACCOUNT)
 
 
-CLOSED_ONLY_KEYS_SQL = f"""WITH d AS ({sql.deletes(ACCOUNT)}),
-k AS (SELECT account_id, sys_environment_name, CAST(count(*) AS BIGINT) AS n_versions,
-             max(sys_effective_to_dt) AS last_to_dt
-      FROM account_hist GROUP BY account_id, sys_environment_name
-      HAVING NOT coalesce(bool_or(sys_current_ind = 1), false))
-SELECT * FROM k WHERE NOT {sql.deleted(ACCOUNT, 'k')}
-"""
-
-
 def history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of versions of one account or contact key with overlapping validity."""
     return profile.history_overlaps(fc.history(spark, data_dir, ACCOUNT), ACCOUNT).unionByName(

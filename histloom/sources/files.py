@@ -44,7 +44,10 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> list[FileInfo]:
-    """Data files directly in ``directory`` whose name matches the glob ``pattern``."""
+    """Data files in ``directory`` whose name matches the glob ``pattern``.
+
+    A matching folder is a table stored as part files; all data files in it are listed.
+    """
     fs, p = _fs(spark, directory)
     if not fs.exists(p):
         return []
@@ -54,8 +57,12 @@ def list_files(spark: SparkSession, directory: str, pattern: str = "*") -> list[
     out = []
     for st in statuses:
         name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
+        if name.startswith(("_", ".")):
+            continue
+        if st.isFile():
             out.append(FileInfo(str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
+        else:
+            out += list_files(spark, str(st.getPath().toString()))
     return sorted(out, key=lambda f: (f.modified_ms, f.path))
 
 

@@ -27,6 +27,10 @@ from histloom.sources import files as fsx
 from histloom.spec import HistorySpec, SchemaMismatchError
 
 
+#: Marks a file in a store that only Spark's own readers reach.
+UNREACHED = "unreached"
+
+
 def _footer_problems(declared: dict[str, str]):
     """The task body of the footer check; self-contained, so executors need only pyarrow."""
 
@@ -62,10 +66,14 @@ def _footer_problems(declared: dict[str, str]):
         for batch in batches:
             rows = []
             for path in batch["path"]:
-                if path.startswith("file:"):
-                    fs, inner = pafs.LocalFileSystem(), "/" + path[5:].lstrip("/")
-                else:
-                    fs, inner = pafs.FileSystem.from_uri(path)
+                try:
+                    if path.startswith("file:"):
+                        fs, inner = pafs.LocalFileSystem(), "/" + path[5:].lstrip("/")
+                    else:
+                        fs, inner = pafs.FileSystem.from_uri(path)
+                except (pa.ArrowInvalid, OSError):
+                    rows.append((path, "", UNREACHED))
+                    continue
                 stored = pq.read_schema(fs.open_input_file(inner))
                 types = {f.name: spark_type(f.type) for f in stored}
                 for name, want in declared.items():
@@ -79,6 +87,18 @@ def _footer_problems(declared: dict[str, str]):
     return check
 
 
+def _schema_problems(spark: SparkSession, paths: list[str], declared: dict[str, str]) -> list[dict[str, str]]:
+    """The footer check by Spark's own reader, one file at a time."""
+    out = []
+    for path in paths:
+        stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+        for name, want in declared.items():
+            if stored.get(name) != want:
+                problem = f"stored as {stored[name]}, declared {want}" if name in stored else "missing"
+                out.append({"path": path, "column": name, "problem": problem})
+    return out
+
+
 def check_footers(spark: SparkSession, paths: list[str], schema: T.StructType) -> None:
     """Raises :class:`SchemaMismatchError` if a file lacks or retypes a declared column."""
     if not paths:
@@ -87,7 +107,8 @@ def check_footers(spark: SparkSession, paths: list[str], schema: T.StructType) -
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     listing = listing.repartition(max(1, min(len(paths) // 64 + 1, spark.sparkContext.defaultParallelism)))
     bad = listing.mapInPandas(_footer_problems(declared), "path string, column string, problem string")
-    found = bad.limit(20).collect()
+    unreached = [r["path"] for r in bad.where(F.col("problem") == UNREACHED).select("path").collect()]
+    found = bad.where(F.col("problem") != UNREACHED).limit(20).collect() or _schema_problems(spark, unreached, declared)
     if found:
         detail = "; ".join(f"{r['path']}: {r['column']} {r['problem']}" for r in found)
         raise SchemaMismatchError(f"landed files do not match the declared schema: {detail}")
@@ -98,6 +119,8 @@ def read_landing(spark: SparkSession, spec: HistorySpec, paths: list[str]) -> Da
     schema = spec.landing_schema
     if not paths:
         return spark.createDataFrame([], schema)
+    if len(paths) == 1:
+        paths = [f.path for f in fsx.list_files(spark, paths[0])] or paths  # a folder of part files
     check_footers(spark, paths, schema)
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 

@@ -338,8 +338,7 @@ class HistoryStore:
     def write_log(self, rows: DataFrame) -> None:
         """Writes a batch's log rows, replacing any rows the same batch wrote before."""
         (
-            rows.coalesce(1)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.log_dir)

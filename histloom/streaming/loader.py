@@ -16,17 +16,23 @@ those of the interrupted attempt.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from histloom.plans.load import DeleteSources, load_history
+from histloom.sources import files as fsx
 from histloom.sources.landing import check_footers
 from histloom.sources.store import HistoryStore
 from histloom.spec import HistorySpec, Run
 
 
+#: Where Spark keeps the id of the stream that a micro-batch belongs to.
+STREAM_ID = "sql.streaming.queryId"
+
+
 def landed_stream(
     spark: SparkSession,
     spec: HistorySpec,
@@ -34,8 +40,15 @@ def landed_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Landed files of ``directory`` matching ``pattern`` as a stream, declared schema."""
-    reader = spark.readStream.schema(spec.landing_schema).option("pathGlobFilter", pattern)
+    """Landed files of ``directory`` matching ``pattern`` as a stream, declared schema.
+
+    If ``pattern`` names a folder, its part files are the landed files.
+    """
+    reader = spark.readStream.schema(spec.landing_schema)
+    if fsx.list_files(spark, fsx.join(directory, pattern)):
+        directory = fsx.join(directory, pattern)
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(directory)
@@ -69,11 +82,17 @@ def load_history_stream(
     on_step: Callable[[str], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts a stream that loads each micro-batch of landed files as one run."""
+    """Starts a stream that loads each micro-batch of landed files as one run.
+
+    Epochs start at 0 again with a new checkpoint, so the batch id also holds the id
+    that the checkpoint gives the stream.
+    """
 
     def each(batch: DataFrame, epoch: int) -> None:
         check_footers(spark, batch.inputFiles(), spec.landing_schema)
-        load_history(spark, store, spec, batch, feeds, runs(epoch), on_step=on_step)
+        run, stream = runs(epoch), spark.sparkContext.getLocalProperty(STREAM_ID)
+        run = replace(run, batch_id=f"{run.batch_id}-{stream}")
+        load_history(spark, store, spec, batch, feeds, run, on_step=on_step)
 
     writer = (
         landed_stream(spark, spec, directory, pattern, max_files_per_trigger)

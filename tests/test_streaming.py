@@ -9,6 +9,7 @@ stopped inside its second micro-batch and restarted from its checkpoint.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
@@ -50,8 +51,9 @@ def _state(store: HistoryStore):
 
 
 def _log(store: HistoryStore):
+    """Log rows, with batch ids as they are without the stream's own id."""
     return sorted(
-        (r.batch_id, r.dest_file_name, r.count_desc, r.total_rows) for r in store.read_log().collect()
+        (re.sub(r"-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", "", r.batch_id), r.dest_file_name, r.count_desc, r.total_rows) for r in store.read_log().collect()
     )
 
 
