@@ -92,13 +92,20 @@ def qa_deleted(ranked: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFr
 
 
 def classify_landing(ranked: DataFrame, flags: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Q: every landed row once per label whose condition holds."""
-    return (
-        qa_new_rows(ranked, flags, spec)
-        .unionByName(qa_no_change(ranked, flags, spec))
-        .unionByName(qa_duplicates(ranked, spec))
-        .unionByName(qa_deleted(ranked, dkeys, spec))
+    """Q: every landed row once per label whose condition holds.
+
+    ``flags`` and ``dkeys`` have one row per key, so the ranked rows are read once
+    and keep their number.
+    """
+    key, first = spec.entity_key, F.col(RANK_COLUMN) == 1
+    known = ranked.join(flags, key, "left").join(dkeys.select(*key).withColumn("_del", F.lit(True)), key, "left")
+    labels = F.array(
+        F.when(first & F.col("_now"), NEW_ROW),
+        F.when(first & F.col("_before"), NO_CHANGE),
+        F.when(~first, DUPLICATE),
+        F.when(first & F.col("_del"), DELETED),
     )
+    return known.select(*_out_columns(spec), F.explode(F.array_compact(labels)).alias("count_desc"))
 
 
 def unlabelled_rows(ranked: DataFrame, flags: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -133,5 +133,11 @@ def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOAD_LOG_SCHEMA).parquet(path(data_dir, "load_log"))
 
 
+def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's start and end of each attempt of a load run."""
+    schema = "pipeline_run_id string, attempt int, table_name string, started_dt timestamp_ntz, ended_dt timestamp_ntz"
+    return spark.read.schema(schema).parquet(path(data_dir, "load_runs"))
+
+
 def feeds(spark: SparkSession, data_dir: str) -> DeleteSources:
     return DeleteSources(delete_feed(spark, data_dir), table_ids(spark, data_dir), sync_log(spark, data_dir))

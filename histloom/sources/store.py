@@ -25,8 +25,9 @@ load joins it by key without shuffling it.  History that already exists
 elsewhere can be adopted by reference; it is read in place and never copied
 or changed.
 
-Only files written by this process in the same run are ever deleted.  Older
-work tables and retired snapshots are unregistered and left in place.
+Only files written by this process in the same run are ever deleted: its work
+tables, and its own snapshots once a newer one is readable.  Those of earlier
+runs are unregistered and left in place.
 """
 
 from __future__ import annotations
@@ -256,7 +257,10 @@ class HistoryStore:
         return self._write_bucketed(rows, spec.work_table("history"), fsx.join(folder, "history"), spec.entity_key, n)
 
     def publish(self, spec: HistorySpec, folder: str, run: Run, files: list[str]) -> dict:
-        """Switches the current history to the work table in ``folder``."""
+        """Switches the current history to the work table in ``folder``.
+
+        The old snapshot is removed after the switch if this store object wrote it.
+        """
         old = self.latest_commit(spec)
         record = self._commit(
             spec,
@@ -272,6 +276,8 @@ class HistoryStore:
         if old is not None:
             self.spark.sql(f"DROP TABLE IF EXISTS {_ident(self._snapshot_table(spec, old))}")
         self.read_history(spec)
+        if old is not None and old["snapshot"] in self._made and old["snapshot"] != record["snapshot"]:
+            fsx.delete_own(self.spark, old["snapshot"])
         return record
 
     # ------------------------------------------------------------ work tables

@@ -15,11 +15,11 @@ import duckdb
 import pytest
 
 from histloom.plans import fin_core as fc
-from histloom.plans import jobs, reports
+from histloom.plans import jobs, marts, reports
 
-TABLES = ["account_incr", "account_hist", "contact_incr", "contact_hist", "delete_feed", "sync_log", "table_ids", "load_log"]
+TABLES = ["account_incr", "account_hist", "contact_incr", "contact_hist", "delete_feed", "sync_log", "table_ids", "load_log", "load_runs"]
 
-REPORTS = sorted(n[:-4].lower() for n in dir(reports) if n.endswith("_SQL"))
+REPORTS = {n[:-4].lower(): m for m in (marts, reports) for n in dir(m) if n.endswith("_SQL")}
 JOBS = sorted(
     n[:-4].lower() for n in dir(jobs) if n.endswith("_SQL") and hasattr(jobs, n[:-4].lower())
 )
@@ -77,8 +77,8 @@ def _compare(name, kind, spark_df, con, sql):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_sql(spark, folder, name):
     kind, path, con = folder
-    df = getattr(reports, name)(spark, path)
-    _compare(name, kind, df, con, getattr(reports, name.upper() + "_SQL"))
+    df = getattr(REPORTS[name], name)(spark, path)
+    _compare(name, kind, df, con, getattr(REPORTS[name], name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", JOBS)
