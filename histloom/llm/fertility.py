@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from histloom.llm.common import mixed, stored, table, unused_name, utf8_values
+from histloom.llm.common import mixed, sent_if_small, stored, table, unused_name, utf8_values
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -217,7 +217,8 @@ def rate_documents(docs: DataFrame, text_column: str = "text", lang_column: str
                  .agg(*(F.percentile_approx(wanted[c], [0.25, 0.75]).alias(c) for c in ("chars_per_token", "token_entropy")),
                       F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP))
     fence = {c: F.col(c)[0] - FENCE * (F.col(c)[1] - F.col(c)[0]) for c in ("chars_per_token", "token_entropy")}
-    bands = quartiles.select(group, fence["chars_per_token"].alias(low), fence["token_entropy"].alias(least))
+    # few rows: joined without moving the documents, of which one language may have most
+    bands = sent_if_small(stored(quartiles.select(group, fence["chars_per_token"].alias(low), fence["token_entropy"].alias(least)), "bands"))
     usual = ((F.col(wanted["chars_per_token"]) >= F.coalesce(low, F.lit(0.0)))
              & (F.col(wanted["token_entropy"]) >= F.coalesce(least, F.lit(0.0))))
     joined = rated.join(bands.withColumnRenamed(group, f"{group}_of"), of == F.col(f"{group}_of"), "left")
