@@ -9,8 +9,11 @@ pieces, single bytes or a few pieces over and over.  Three measures show this:
 - the entropy of the document's tokens in bits.
 
 Each script has a wide band of accepted values.  Within a language, texts far
-outside what is usual there fail too: beyond the quartiles by three times their
-distance, over all documents of that language.  Plain counts (words, symbols,
+outside what is usual there fail too: below the lower quartile by three times the
+quartiles' distance, over the texts of that language.  A text and its copies count once,
+also copies with small changes: they share the smallest hash of their word triples.  The distance has a lower bound for languages whose texts are
+mostly alike.  Entropy grows with length, so a text that is varied for its length passes
+whatever longer texts have.  Plain counts (words, symbols,
 repeated lines and word triples) are returned beside them; very short texts and
 texts that mostly repeat themselves fail on those alone.
 """
@@ -23,7 +26,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +40,10 @@ SYMBOLS = b"#*$%&|<>"
 MIN_GROUP = 100
 #: Distance of a language's band from its quartiles, in times their distance.
 FENCE = 3.0
+#: Least distance of the band from the lower quartile: a share of the characters per token, and bits.
+LEAST_CHARS, LEAST_BITS = 0.06, 0.5
+#: Share of the most entropy that so many tokens can have, from which a text is varied for its length.
+VARIED = 0.7
 #: Words handled at once; a longer text is handled alone.
 BATCH_WORDS = 300_000
 
@@ -80,6 +88,7 @@ class WordPieces(dict):
         self.clear()
         self.new: list[bytes] = []
         self.pieces = np.zeros(0, np.int32)
+        self.hashes = np.zeros(0, np.uint64)
         self.ends, self.chars, self.bytes, self.script = (np.zeros(0, np.int64) for _ in range(4))
 
     def __missing__(self, word: bytes) -> int:
@@ -104,6 +113,7 @@ class WordPieces(dict):
             self.bytes = np.r_[self.bytes, np.bincount(of, self.is_byte[flat], len(cut)).astype(np.int64)]
             highest = np.fromiter((ord(max(t)) for t in texts), np.int64, len(texts))
             self.script = np.r_[self.script, self.script_at[np.searchsorted(self.edges, highest, side="right")]]
+            self.hashes = np.r_[self.hashes, np.fromiter(map(xxhash.xxh3_64_intdigest, self.new), np.uint64, len(self.new))]
             self.new = []
         return numbers
 
@@ -122,6 +132,15 @@ def _repeated(words: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return covered
 
 
+def _content(hashes: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """The smallest hash of each document's word triples, 0 without any; near copies mostly share it."""
+    at, found = np.flatnonzero(doc[2:] == doc[:-2]), np.zeros(n, np.uint64)
+    if len(at):
+        starts = np.flatnonzero(np.r_[True, doc[at][1:] != doc[at][:-1]])
+        found[doc[at[starts]]] = np.minimum.reduceat(mixed(mixed(hashes[at], hashes[at + 1]), hashes[at + 2]), starts)
+    return found.view(np.int64)
+
+
 def _measures(texts: list[bytes], known: WordPieces) -> dict[str, np.ndarray]:
     words = [t.split() for t in texts]
     n = len(texts)
@@ -154,6 +173,7 @@ def _measures(texts: list[bytes], known: WordPieces) -> dict[str, np.ndarray]:
         "byte_share": total(known.bytes[number]) / whole,
         "token_entropy": np.maximum(entropy, 0.0),
         "script": script,
+        "content": _content(known.hashes[number], doc, n),
     }
 
 
@@ -168,6 +188,8 @@ def _verdict(m: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 ADDED = (("n_words", T.LongType()), ("word_chars", T.LongType()), ("n_symbols", T.LongType()), ("n_dup_lines", T.LongType()),
          ("n_repeat_words", T.LongType()), ("base_failed", T.BooleanType()), ("kept", T.BooleanType()), ("chars_per_token", T.DoubleType()),
          ("byte_share", T.DoubleType()), ("token_entropy", T.DoubleType()), ("script", T.StringType()))
+#: What the texts of a language are told apart by; not part of the result.
+CONTENT = ("content", T.LongType())
 
 
 def _measure(model: bytes, text_at: int, keep_text: bool):
@@ -183,7 +205,7 @@ def _measure(model: bytes, text_at: int, keep_text: bool):
                 found = _measures(texts[a:b], known)
                 found["base_failed"], found["kept"] = _verdict(found)
                 found["script"] = np.array(NAMES, object)[found["script"]]
-                columns = [*batch.slice(a, b - a).columns, *(pa.array(found[name]) for name, _ in ADDED)]
+                columns = [*batch.slice(a, b - a).columns, *(pa.array(found[name]) for name, _ in (*ADDED, CONTENT))]
                 if not keep_text:
                     columns[text_at] = pa.nulls(b - a, columns[text_at].type)
                 yield pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
@@ -206,23 +228,31 @@ def rate_documents(docs: DataFrame, text_column: str = "text", lang_column: str
     underscore.  ``model`` is a sentencepiece model with byte fallback.  Without
     ``keep_text`` the text column comes back null, which saves storing it.
     """
-    wanted = dict(zip((name for name, _ in ADDED), unused_name(docs, *(name for name, _ in ADDED))))
-    added = [T.StructField(wanted[name], kind) for name, kind in ADDED]
+    measured = (*ADDED, CONTENT)
+    wanted = dict(zip((name for name, _ in measured), unused_name(docs, *(name for name, _ in measured))))
+    added = [T.StructField(wanted[name], kind) for name, kind in measured]
     run = _measure(model or piece_model(), docs.columns.index(text_column), keep_text)
     rated = stored(docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added])), "rated")
 
     group, low, least = unused_name(rated, "band", "low_chars", "low_entropy")
     of = F.col(wanted["script"]) if lang_column is None else F.coalesce(F.col(lang_column).cast("string"), wanted["script"])
-    quartiles = (rated.where(~F.col(wanted["base_failed"])).groupBy(of.alias(group))
-                 .agg(*(F.percentile_approx(wanted[c], [0.25, 0.75]).alias(c) for c in ("chars_per_token", "token_entropy")),
-                      F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP))
-    fence = {c: F.col(c)[0] - FENCE * (F.col(c)[1] - F.col(c)[0]) for c in ("chars_per_token", "token_entropy")}
+    chars, entropy = F.col(wanted["chars_per_token"]), F.col(wanted["token_entropy"])
+    distinct = (rated.where(~F.col(wanted["base_failed"])).groupBy(of.alias(group), wanted["content"])
+                .agg(F.min(F.struct(F.xxhash64(chars, entropy), chars.alias("chars"), entropy.alias("entropy"))).alias("any")).select(group, "any.*"))
+    quartiles = (distinct.groupBy(group).agg(*(F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in ("chars", "entropy")), F.count("*").alias("n"))
+                 .where(F.col("n") >= MIN_GROUP))
+
+    def fence(column: str, width: Column) -> Column:
+        lower, upper = F.col(column)[0], F.col(column)[1]
+        return lower - F.greatest(FENCE * (upper - lower), width)
+
     # few rows: joined without moving the documents, of which one language may have most
-    bands = sent_if_small(stored(quartiles.select(group, fence["chars_per_token"].alias(low), fence["token_entropy"].alias(least)), "bands"))
-    usual = ((F.col(wanted["chars_per_token"]) >= F.coalesce(low, F.lit(0.0)))
-             & (F.col(wanted["token_entropy"]) >= F.coalesce(least, F.lit(0.0))))
+    bands = sent_if_small(stored(quartiles.select(
+        group, fence("chars", LEAST_CHARS * F.col("chars")[0]).alias(low), fence("entropy", F.lit(LEAST_BITS)).alias(least)), "bands"))
+    varied = VARIED * F.log2(F.greatest(F.col(wanted["word_chars"]) / F.greatest(chars, F.lit(1e-9)), F.lit(1.0)))
+    usual = (chars >= F.coalesce(low, F.lit(0.0))) & (entropy >= F.least(F.coalesce(least, F.lit(0.0)), varied))
     joined = rated.join(bands.withColumnRenamed(group, f"{group}_of"), of == F.col(f"{group}_of"), "left")
-    return joined.withColumn(wanted["kept"], F.col(wanted["kept"]) & usual).select(*rated.columns)
+    return joined.withColumn(wanted["kept"], F.col(wanted["kept"]) & usual).drop(wanted["content"], low, least, f"{group}_of")
 
 
 def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

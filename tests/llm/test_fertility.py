@@ -60,6 +60,21 @@ def test_keeps_prose_and_rejects_noise(documents):
     assert kept == {i for i, _ in prose}
 
 
+def test_copies_do_not_set_what_is_usual(documents):
+    # made-up texts: a long one of many words, copied as it is or with small changes, beside short clean ones
+    rng = random.Random(3)
+    more = ("house garden window morning letter mountain village teacher student market winter paper music history science nature water "
+            "family brother sister mother father kitchen table doctor hospital engine railway station bridge island forest animal bird "
+            "weather season spring autumn evening night friend company worker office street corner building church castle museum library "
+            "picture story book writer reader language word sentence question answer problem reason system program machine number").split()
+    long_text = " ".join(rng.choices(ENGLISH + more, k=1500))
+    prose = [(i, " ".join(rng.choices(ENGLISH, k=60))) for i in range(200)]
+    same = [(1000 + i, long_text) for i in range(1000)]
+    near = [(1000 + i, f"{long_text} {' '.join(rng.choices(more, k=3))} {i}") for i in range(1000)]
+    for copies in (same, near):
+        assert ft.rate_documents(documents(prose + copies)).where("kept").count() == 1200
+
+
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, kept int")
     got = ft.rate_documents(df)
