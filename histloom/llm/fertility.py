@@ -12,7 +12,7 @@ Each script has a wide band of accepted values.  Within a language, texts far
 outside what is usual there fail too: below the lower quartile by three times the
 quartiles' distance, over the texts of that language.  A text and its copies count once,
 also copies with small changes: they share the smallest hash of their word triples.  The distance has a lower bound for languages whose texts are
-mostly alike.  Entropy grows with length, so a text that is varied for its length passes
+mostly alike, and grows as their number falls.  Entropy grows with length, so a text that is varied for its length passes
 whatever longer texts have.  Plain counts (words, symbols,
 repeated lines and word triples) are returned beside them; very short texts and
 texts that mostly repeat themselves fail on those alone.
@@ -36,8 +36,8 @@ from histloom.llm.common import mixed, sent_if_small, stored, table, unused_name
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-#: Documents that a language needs before its own band counts.
-MIN_GROUP = 100
+#: Number of texts of a language at which its band is twice as wide as with very many; fewer widen it further.
+FEW = 20
 #: Distance of a language's band from its quartiles, in times their distance.
 FENCE = 3.0
 #: Least distance of the band from the lower quartile: a share of the characters per token, and bits.
@@ -239,12 +239,11 @@ def rate_documents(docs: DataFrame, text_column: str = "text", lang_column: str
     chars, entropy = F.col(wanted["chars_per_token"]), F.col(wanted["token_entropy"])
     distinct = (rated.where(~F.col(wanted["base_failed"])).groupBy(of.alias(group), wanted["content"])
                 .agg(F.min(F.struct(F.xxhash64(chars, entropy), chars.alias("chars"), entropy.alias("entropy"))).alias("any")).select(group, "any.*"))
-    quartiles = (distinct.groupBy(group).agg(*(F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in ("chars", "entropy")), F.count("*").alias("n"))
-                 .where(F.col("n") >= MIN_GROUP))
+    quartiles = distinct.groupBy(group).agg(*(F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in ("chars", "entropy")), F.count("*").alias("n"))
 
     def fence(column: str, width: Column) -> Column:
         lower, upper = F.col(column)[0], F.col(column)[1]
-        return lower - F.greatest(FENCE * (upper - lower), width)
+        return lower - F.greatest(FENCE * (upper - lower), width) * (1 + FEW / F.col("n"))
 
     # few rows: joined without moving the documents, of which one language may have most
     bands = sent_if_small(stored(quartiles.select(

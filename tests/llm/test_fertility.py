@@ -75,6 +75,16 @@ def test_copies_do_not_set_what_is_usual(documents):
         assert ft.rate_documents(documents(prose + copies)).where("kept").count() == 1200
 
 
+def test_band_widens_as_texts_get_fewer(documents):
+    # made-up texts; the last is of invented words, which fall into short pieces
+    rng = random.Random(5)
+    syllables = [a + b for a in "bdfklmnprst" for b in "aeiou"]
+    odd = (1000, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(100)))
+    prose = [(i, " ".join(rng.choices(ENGLISH, k=60))) for i in range(150)]
+    kept = {n: {r.doc_id for r in ft.rate_documents(documents([*prose[:n], odd])).where("kept").collect()} for n in (3, 80, 150)}
+    assert kept == {3: {0, 1, 2, 1000}, 80: set(range(80)), 150: set(range(150))}
+
+
 def test_empty_table_and_clashing_columns(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string, kept int")
     got = ft.rate_documents(df)
