@@ -28,7 +28,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    return _without(docs, similar_groups(docs).where("id != group").select(F.col("id").alias("doc_id")), "copies")
+    copies = similar_groups(docs, size=5, percent=80).where("id != group")
+    return _without(docs, copies.select(F.col("id").alias("doc_id")), "copies")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ def test_stages_take_effect(spark, scratch):
     texts = {i: prose(120) for i in range(30)}
     texts |= {100: "win win win " * 50, 101: copied, 102: copied + " again", 103: copied, 104: prose(70) + " " + passage, 105: prose(70) + " " + passage,
               106: prose(70) + " " + item, 107: None, 108: ""}
+    # 96 of their 116 runs of five words are the same
+    texts[109] = prose(100)
+    texts[110] = texts[109] + " " + prose(20)
     rows = [(i, t, "en", "web", None if t is None else len(t)) for i, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
@@ -32,7 +35,7 @@ def test_stages_take_effect(spark, scratch):
         assert docs.columns == before
         kept.append({r.doc_id: r for r in docs.collect()})
     assert set(kept[0]) == texts.keys() - {100, 107, 108}
-    assert set(kept[1]) == set(kept[0]) - {102, 103}
+    assert set(kept[1]) == set(kept[0]) - {102, 103, 110}
     assert set(kept[2]) == set(kept[1]) and len(kept[2][105].text.split()) == 70 and kept[2][105].n_chars == len(kept[2][105].text)
     assert kept[2][104].text == texts[104]
     assert set(kept[3]) == set(kept[2]) - {106}
