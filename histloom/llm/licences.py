@@ -1,10 +1,11 @@
 """Licence notices in texts, found by a positional index of their rare words.
 
 Templates hold the wording of common notices.  The index lists where each template
-has each of its words.  A file is looked up by the rarest licence words it has,
-rare meaning few documents of the corpus have them.  Where several of them stand as
-far apart as in a template, the template is laid over the text there, and counts as
-found if most of its words fit and its key phrases are all there.
+has its rarest words, rare meaning few documents of the corpus have them.  Each
+template has its own, so notices in one file do not hide each other.  Where two of them
+stand as far apart as in a template, the template is laid over the text there, and counts
+as found if most of its words fit and its key phrases are all there.  A template lists so
+many words that no place where it fits is missed.
 
 A few phrases name a licence by themselves; all places of them are counted too.
 """
@@ -54,8 +55,6 @@ TEMPLATES = (
     Template("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", ("attribution sharealike",)),
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
 )
-#: Licence words looked up in a file, the rarest first.
-LOOKED_UP = 12
 #: Share of a template's rarity that must fit where it is laid over the text.
 FIT = 0.8
 
@@ -68,29 +67,36 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class NoticeIndex:
-    """Where each template has each word, and how rare each word is."""
+    """Where each template has its rarest words, and how rare each word is."""
 
     def __init__(self, templates: tuple[Template, ...], documents: int, having: Mapping[bytes, int]):
         self.templates = templates
         self.words = [words_of(t.text.encode()) for t in templates]
         self.rarity = {w: math.log((1 + documents) / (1 + having.get(w, 0))) + 0.01 for ws in self.words for w in ws}
+        self.total = [sum(self.rarity[w] for w in words) for words in self.words]
         self.postings = defaultdict(list)
         for number, words in enumerate(self.words):
-            for place, word in enumerate(words):
-                self.postings[word].append((number, place))
-        self.total = [sum(self.rarity[w] for w in words) for words in self.words]
-        #: Every file with a notice has one of these.
-        self.telling = {w for words in self.words for w in sorted(set(words), key=lambda w: (-self.rarity[w], w))[: max(2, len(set(words)) // 3)]}
+            for place in self._rarest(number):
+                self.postings[words[place]].append((number, place))
+
+    def _rarest(self, number: int) -> list[int]:
+        """Places of a template's rarest words, of which at least two fit wherever the template does."""
+        words, found, listed = self.words[number], [], 0.0
+        for place in sorted(range(len(words)), key=lambda i: (-self.rarity[words[i]], i)):
+            found.append(place)
+            listed += self.rarity[words[place]]
+            # without all but the rarest of them, too little would be left to fit
+            if listed - self.rarity[words[found[0]]] > (1 - FIT) * self.total[number] + 1e-9:
+                break
+        return found
 
     def search(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the templates found, each with the best fit."""
-        if self.telling.isdisjoint(words):
+        if self.postings.keys().isdisjoint(words):
             return {}
-        present = sorted(self.postings.keys() & set(words), key=lambda w: (-self.rarity[w], w))[:LOOKED_UP]
-        looked_up = set(present)
         votes: Counter = Counter()
         for at, word in enumerate(words):
-            if word in looked_up:
+            if word in self.postings:
                 for number, place in self.postings[word]:
                     votes[number, at - place] += 1
         found: dict[str, float] = {}

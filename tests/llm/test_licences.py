@@ -44,5 +44,17 @@ def test_templates_find_more_than_phrases(documents):
     assert got == {100: "gpl-3", 101: "mit", 103: "cc-by-sa"}
 
 
+def test_finds_each_of_several_notices(documents):
+    # made-up files, each with two or more notices of the usual wording
+    whole = {t.label: t.text for t in lc.TEMPLATES if t.label in ("mit", "bsd") and len(t.text) > 100}
+    gpl = "Licensed under the GNU General Public License version 3"
+    files = {1: (f"{whole['mit']}. {gpl}", "gpl-3,mit"), 2: (f"{whole['bsd']}. {gpl}", "bsd,gpl-3"),
+             3: ("\n".join(t.text for t in lc.TEMPLATES), ",".join(sorted({t.label for t in lc.TEMPLATES})))}
+    filler = "the survey of the river and the lake was made by the town under the general plan of the public office"
+    docs = documents([(i, text) for i, (text, _) in files.items()] + [(i, f"{filler} {i} version 3 licensed") for i in range(10, 400)])
+    got = {r.doc_id: r.labels for r in lc.scan_licences(docs, lc.notice_index(docs)).where("labels != ''").collect()}
+    assert got == {i: labels for i, (_, labels) in files.items()}
+
+
 def test_empty_table(documents):
     assert lc.scan_licences(documents([]), lc.notice_index(documents([]))).count() == 0
