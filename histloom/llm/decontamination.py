@@ -6,6 +6,10 @@ those of the benchmark.  Where windows match, the values in the slots are compar
 values that are equal in the item must be equal in the document, and different ones
 different.  That tells a question asked again with new values from chance.
 
+Items that are short, or mostly names, numbers and units, have no window that tells
+enough.  They are looked for as a whole: all plain words and kinds of slots must agree,
+and either the values are the same or the item has enough other words to be known by.
+
 All of it is DataFrame expressions.  The document side of the join is never moved
 while the benchmark's windows are few enough to send to every task.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histloom.llm.common import sent_if_small, stored, table
 
@@ -30,9 +35,13 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
 
 
-def template_words(text: Column) -> Column:
-    """One template word for each word of ``plain_words``; a capital only makes a name within a sentence."""
-    text = F.regexp_replace(text, r"(?<=[^.!?:] )\p{Lu}[^ ]*", NAME)
+def template_words(text: Column, any_capital: bool = False) -> Column:
+    """One template word for each word of ``plain_words``.
+
+    A capital only makes a name within a sentence; with ``any_capital`` it always does,
+    so that a word does not depend on the one before it.
+    """
+    text = F.regexp_replace(text, r"(?<![^ ])\p{Lu}[^ ]*" if any_capital else r"(?<=[^.!?:] )\p{Lu}[^ ]*", NAME)
     text = F.regexp_replace(text, r"[^ 0-9]*+[0-9][^ ]*", NUMBER)
     text = F.regexp_replace(F.lower(text), rf"(?<![^ ])(?:{UNITS})(?=[.,;:!?]?(?: |$))", UNIT)
     text = F.regexp_replace(text, "[!-/:-@\\[-`{-~]+", "")
@@ -59,13 +68,52 @@ def _found_windows(texts: DataFrame, size: int) -> DataFrame:
     return hashed.select("id", F.posexplode(windows(F.col("words"), size)).alias("at", "window"))
 
 
+def _slot_values(words: str, template: str) -> Column:
+    value = F.transform(words, lambda w: F.regexp_replace(w, r"[\p{Punct}]+$", ""))
+    return F.filter(value, lambda _, i: F.array_contains(F.array(*map(F.lit, (NAME, NUMBER, UNIT))), F.get(template, i)))
+
+
+def _whole_items(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """Rows (id, item, at) of the places where a text has all of an item.
+
+    The first words of an item, up to ``size``, are joined by their hash; the rest is compared there.
+    """
+    def cut(rows: DataFrame) -> DataFrame:
+        text = plain_words(F.col("text"))
+        return rows.select("id", F.split(text, " ").alias("words"), template_words(text, any_capital=True).alias("template"))
+
+    def hashed(template: str) -> Column:
+        return F.transform(template, lambda w: F.xxhash64(w))
+
+    known = cut(items).where(F.exists("template", lambda w: w != "")).select(
+        F.col("id").alias("item"), F.col("words").alias("item_words"), F.col("template").alias("item_template"), F.size("words").alias("n"))
+    known = stored(known.withColumn("window", F.xxhash64(F.slice(hashed("item_template"), F.lit(1), F.least("n", F.lit(size))))), "whole-items")
+    lengths = [r.n for r in known.select(F.least("n", F.lit(size)).alias("n")).distinct().collect()]  # at most ``size`` rows
+    if not lengths:
+        return texts.sparkSession.createDataFrame([], T.StructType([texts.schema["id"], T.StructField("item", known.schema["item"].dataType),
+                                                                    T.StructField("at", T.IntegerType())]))
+    wanted = stored(known.select("window", "n").distinct(), "whole-windows")
+    each = F.concat(*(F.transform(windows(F.col("hashed"), k), lambda w, i: F.struct(i.alias("at"), w.alias("window"))) for k in lengths))
+    found = cut(texts).select("id", hashed("template").alias("hashed")).select("id", F.explode(each).alias("place")).select("id", "place.*")
+    places = stored(found.join(sent_if_small(wanted), "window").groupBy("id").agg(F.collect_set(F.struct("at", "window", "n")).alias("places")), "whole-places")
+    there = cut(texts.join(sent_if_small(places.select("id")), "id", "left_semi")).join(places, "id")
+    there = there.select("id", "words", "template", F.explode("places").alias("place"))
+    there = there.select("id", "place.*", *(F.slice(c, F.col("place.at") + 1, F.col("place.n")).alias(c) for c in ("words", "template")))
+    both = there.join(sent_if_small(known), ["window", "n"]).where("template = item_template")
+    telling = F.size(F.filter("template", lambda w: ~F.array_contains(F.array(*map(F.lit, (NAME, NUMBER, ""))), w)))
+    both = both.withColumns({"here": _slot_values("words", "template"), "there": _slot_values("item_words", "template")})
+    again = (telling >= MIN_PLAIN_WORDS) & (_pattern(F.col("here")) == _pattern(F.col("there")))
+    return both.where((F.col("here") == F.col("there")) | again).select("id", "item", "at")
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  item_column: str = "item_id", item_text_column: str = "text", size: int = WINDOW_WORDS) -> DataFrame:
     """Pairs of document and benchmark item that share at least one consistent window.
 
     Returns ``doc_id``, ``item_id``, the number of the item's windows found and of all it
-    has, and the document's first matching word, from 0.  Rows without an id or text match
-    nothing, nor do items shorter than a window.  Rows with one id count as one.
+    has, and the document's first matching word, from 0.  An item that is looked for as a
+    whole has one window.  Rows without an id or text match nothing, nor do items without a
+    letter or digit.  Rows with one id count as one.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null and text is not null")
@@ -86,15 +134,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     words = words.select("id", "place.at", "place.window", *(F.slice(c, F.col("place.at") + 1, size).alias(c) for c in ("words", "template")))
     both = words.join(sent_if_small(known), "window")
 
-    def slot_values(column: str) -> Column:
-        value = F.transform(column, lambda w: F.regexp_replace(w, r"[\p{Punct}]+$", ""))
-        return F.filter(value, lambda _, i: F.array_contains(F.array(*map(F.lit, (NAME, NUMBER, UNIT))), F.get("template", i)))
-
-    same = both.withColumns({"here": slot_values("words"), "there": slot_values("item_words")}).where(_pattern(F.col("here")) == _pattern(F.col("there")))
+    same = both.withColumns({"here": _slot_values("words", "template"), "there": _slot_values("item_words", "template")}).where(_pattern(F.col("here")) == _pattern(F.col("there")))
     total = known.groupBy("item").agg(F.countDistinct("item_at").alias("item_windows"))
     pairs = same.groupBy("id", "item").agg(F.countDistinct("item_at").alias("found_windows"), F.min("at").cast("long").alias("first_word"))
-    return pairs.join(sent_if_small(total), "item").select(
-        F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "found_windows", "item_windows", "first_word")
+    pairs = pairs.join(sent_if_small(total), "item").select("id", "item", "found_windows", "item_windows", "first_word")
+    others = stored(items.distinct().join(sent_if_small(total.select(F.col("item").alias("id"))), "id", "left_anti"), "other-items")
+    if not others.isEmpty():
+        one = F.lit(1).cast("long")
+        whole = _whole_items(texts, others, size).groupBy("id", "item").agg(F.min("at").cast("long").alias("first_word"))
+        pairs = pairs.unionByName(whole.withColumns({"found_windows": one, "item_windows": one}))
+    return pairs.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "found_windows", "item_windows", "first_word")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from histloom.llm import decontamination as dc
 QUESTIONS = [
     (1, "A train leaves the station at noon and Anna drives 40 km to meet it while Ben drives 40 km to the harbour before the boat sails away."),
     (2, "Which of the following metals is liquid at room temperature and was once used by makers of hats in many small workshops?"),
-    (3, "too short to match anything"), (4, None),
+    (3, "too short for a window"), (4, None),
 ]
 FILLER = "The council met on Monday to talk about the bridge, and nobody from the paper was there to write it down. "
 
@@ -25,7 +25,7 @@ def test_finds_copies_and_new_values_but_not_chance(spark, documents, benchmark)
             (4, FILLER * 50), (5, None), (6, ""), (7, QUESTIONS[1][1].upper().replace("?", "")), (8, QUESTIONS[1][1].replace(" ", "\n")),
             (9, "A B C D E F 1 2 3 4 5 km " * 20), (10, FILLER * 3000 + QUESTIONS[1][1]), (None, train), (11, QUESTIONS[2][1])]
     got = {(r.doc_id, r.item_id): r for r in dc.contaminated(documents(rows), benchmark).collect()}
-    assert set(got) >= {(1, 1), (2, 1), (8, 2), (10, 2)} and {d for d, _ in got} <= {1, 2, 3, 8, 10}
+    assert set(got) >= {(1, 1), (2, 1), (8, 2), (10, 2), (11, 3)} and {d for d, _ in got} <= {1, 2, 3, 8, 10, 11}
     assert got[2, 1].found_windows == got[2, 1].item_windows
     assert got[3, 1].found_windows < got[2, 1].found_windows
     assert got[10, 2].first_word >= 3000 * len(FILLER.split())
@@ -38,6 +38,19 @@ def test_slots_must_repeat_alike(documents, benchmark):
     assert got[1] > got.get(2, 0)
 
 
+def test_finds_items_without_a_telling_window(spark, documents):
+    # questions made up for the test: short ones, and one of names, numbers and units
+    race = "Tom ran 12 km in 50 minutes and Ann ran 9 km in 40 minutes. Who was faster?"
+    items = spark.createDataFrame([(1, race), (2, "Who wrote Faust?"), (3, "..."), (4, "What is 7 times 8?")], "item_id long, text string")
+    again = race.replace("Tom", "Max").replace("Ann", "Eva").replace("12", "15").replace("50", "70").replace("9", "8").replace("40", "30")
+    rows = [(1, FILLER + race + " " + FILLER), (2, "Exercise " + again), (3, "They asked: Who wrote Faust? - Nobody knew"), (4, "Who wrote Emma?"),
+            (5, FILLER * 20 + "What is 7\ntimes 8? ..."), (6, "What is 6 times 9?"), (7, FILLER), (8, again.replace("minutes. Who", "km. Who"))]
+    got = {(r.doc_id, r.item_id): r for r in dc.contaminated(documents(rows), items).collect()}
+    assert set(got) == {(1, 1), (2, 1), (3, 2), (5, 4)}
+    assert got[1, 1].first_word == len(FILLER.split()) and got[3, 2].first_word == 2
+    assert all(r.found_windows == r.item_windows == 1 for r in got.values())
+
+
 def test_template_keeps_one_word_for_each(spark):
     text = "Then Anna paid $5,000.00 for 3kg, i.e. 12 km. New -- York's (Big) x2y été"
     row = spark.range(1).select(dc.template_words(dc.plain_words(dc.F.lit(text))).alias("t")).first()
