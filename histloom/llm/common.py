@@ -7,6 +7,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histloom.sources import files as fsx
 
@@ -69,14 +70,54 @@ def mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     return x
 
 
-
-#: Rows of a few numbers that may be sent to every task (about 32 MB).
+#: What may be sent to every task: so many rows, and so many bytes where rows hold text or arrays.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast if it is counted as small; else Spark moves both sides of a join.
+    """``df``, marked for broadcast if it is measured as small; else Spark moves both sides of a join.
+
+    Meant for stored tables, which are cheap to measure.
+    """
+    first = df.limit(BROADCAST_ROWS + 1)
+    if all(isinstance(f.dataType, T.NumericType) for f in df.schema):
+        return F.broadcast(df) if first.count() <= BROADCAST_ROWS else df
+    size = first.agg(F.count("*").alias("rows"), F.sum(F.length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    return F.broadcast(df) if size.rows <= BROADCAST_ROWS and (size.bytes or 0) <= BROADCAST_BYTES else df
+
+
+class Steps:
+    """Tables stored on the way to a result; a step that replaces one of the same name removes it."""
+
+    def __init__(self) -> None:
+        self._paths: dict[str, str] = {}
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        spark, path = df.sparkSession, fsx.join(fsx.scratch_root(df.sparkSession, name), "rows")
+        df.write.parquet(path)
+        self.drop(spark, name)
+        self._paths[name] = path
+        return spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, spark: SparkSession, *names: str) -> None:
+        for name in names:
+            if name in self._paths:
+                fsx.delete_own(spark, self._paths.pop(name))
+
+    def drop_all(self, spark: SparkSession) -> None:
+        self.drop(spark, *self._paths.copy())
+
+
+def looked_up(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``found``, which has each key once, gives for their key; else nulls.
 
-    Meant for stored tables of a few numeric columns, which are cheap to count.
+    Keys that hold more than a thousandth of the rows are at most a thousand.  What they
+    find is sent to every task, so their rows stay where they are.
     """
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name != key]
+    known = rows.where(F.col(key).isNotNull())
+    hot = F.broadcast(stored(known.groupBy(key).count().where(F.col("count") * 1000 > known.count()).select(key), "hot-keys"))
+    here = known.join(F.broadcast(found.join(hot, key, "left_semi")), key, "left").join(hot, key, "left_semi")
+    moved = known.join(hot, key, "left_anti").join(found, key, "left")
+    return here.unionByName(moved).unionByName(rows.where(F.col(key).isNull()).select("*", *added))

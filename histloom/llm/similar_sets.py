@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from histloom.llm.common import WordNumbers, mixed, sent_if_small, stored, table, utf8_values
+from histloom.llm.common import Steps, WordNumbers, looked_up, mixed, sent_if_small, stored, table, utf8_values
 from histloom.llm.components import connected
 from histloom.llm.substring_dedup import window_numbers
 
@@ -73,6 +73,8 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     own = band_top(n, percent)
     for top in (own, band_top(own + 1, percent)):
         differ = 2 * top * (100 - percent) // (100 + percent)
+        # from the sets that are similar enough to this one it differs in no more than
+        mine = (n + min(top, n * 100 // percent)) * (100 - percent) // (100 + percent)
         paired = differ <= PAIRED_PARTS
         parts = 1 if differ == 0 else differ + 2 if paired else differ + 3 + differ // 32
         edges = np.r_[0, np.searchsorted(members, _part_edges(parts)), n]
@@ -84,7 +86,7 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
             # parts without shingles agree by chance; they are only needed where so many are empty
             # that they may be all that two linked sets have in common
             full = edges[1:] > edges[:-1]
-            if parts - full.sum() < parts - differ:
+            if parts - full.sum() < parts - mine:
                 content = content[full]
         found.append(mixed(content, top))
     return np.concatenate(found)
@@ -181,48 +183,49 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = stored(texts.mapInArrow(_describe(size), "id long, n long, set long"), "sets")
     owners = described.where("id is not null and set is not null").groupBy("set").agg(F.min("id").alias("id"))
 
+    steps = Steps()
     same = Window.partitionBy("sign")
     signed = known.select("text").mapInArrow(_sign(size, percent), "sign long, set long, n int")
     shared = signed.withColumns({"low": F.min("set").over(same), "high": F.max("set").over(same)})
     shared = shared.where("low < high").select("sign", "set", "n").distinct()
-    open_rows = stored(shared.withColumn("company", F.count("*").over(same)), "shared")
+    open_rows = steps.stored(shared.withColumn("company", F.count("*").over(same)), "shared")
     rank = Window.partitionBy("set")
     open_rows = open_rows.withColumns({"company": F.sum("company").over(rank), "own": F.lit(0).cast("long"), "at": F.lit(0), "root": F.col("set")})
-    open_rows = stored(open_rows, "shared")
+    open_rows = steps.stored(open_rows, "shared")
 
-    ids = stored(open_rows.select("set").distinct().join(owners, "set"), "candidates")
+    ids = steps.stored(open_rows.select("set").distinct().join(owners, "set"), "candidates")
     members = known.join(sent_if_small(ids), "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
-    members = stored(members.dropDuplicates(["set"]), "members")
+    members = steps.stored(members.dropDuplicates(["set"]), "members")
 
     links, roots, pivots = None, None, 1
     while not open_rows.isEmpty():
         place = F.row_number().over(same.orderBy(F.desc("company"), "set"))
-        ranked = stored(open_rows.withColumn("place", place), "ranked")
+        ranked = steps.stored(open_rows.withColumn("place", place), "ranked")
         chosen = ranked.where(F.col("place") <= pivots).select(
             "sign", *(F.col(c).alias(f"{c}_b") for c in ("set", "n", "own", "at", "root", "place")))
         # they have at most so much in common: without what only one has, and from their first common shingle on
         most = F.least((F.col("n") + F.col("n_b") - F.col("own") - F.col("own_b")) / 2, F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
         alike = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) & (most * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
         pairs = ranked.join(chosen, "sign").where((F.col("place") > F.col("place_b")) & (F.col("root") != F.col("root_b")) & alike)
-        pairs = stored(pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct(), "pairs")
-        found = stored(_linked(pairs, members, percent), "linked")
+        pairs = steps.stored(pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct(), "pairs")
+        found = steps.stored(_linked(pairs, members, percent), f"linked-{pivots}")
         if roots is None or not found.isEmpty():
             links = found if links is None else links.union(found)
-            roots = connected(links)
-        rest = stored(_unconnected(ranked.where(F.col("place") > pivots).drop("place"), roots), "shared")
+            roots = connected(links, steps)
+        rest = steps.stored(_unconnected(ranked.where(F.col("place") > pivots).drop("place"), roots), "shared")
         if pivots == 1 and not rest.isEmpty():
             # many members of a signature may be alike but not linked; their rare shingles tell them apart
-            rest = stored(_unconnected(_rare_groups(rest.select("set", "n").distinct(), members, percent), roots), "shared")
+            rest = steps.stored(_unconnected(_rare_groups(rest.select("set", "n").distinct(), members, percent), roots), "shared")
         open_rows, pivots = rest, pivots * PIVOT_GROWTH
 
-    if roots is None:
-        grouped = described.withColumn("class", F.col("set"))
-    else:
-        grouped = described.join(roots, F.col("set") == F.col("node"), "left").withColumn("class", F.coalesce("root", "set"))
-    first = grouped.where("id is not null and class is not null").groupBy(F.col("class").alias("of")).agg(F.min("id").alias("first"))
-    joined = grouped.join(first, F.col("class") == F.col("of"), "left")
-    group = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
-    return joined.select("id", F.col("n").alias("n_shingles"), group.alias("group"))
+    groups = owners.select("set", F.col("id").alias("group"))
+    if roots is not None:
+        sets = stored(owners.join(roots, F.col("set") == F.col("node")).select("set", "id", "root"), "linked-sets")
+        first = sets.groupBy("root").agg(F.min("id").alias("group"))
+        groups = owners.join(looked_up(sets, "root", first).select("set", "group"), "set", "left").select("set", F.coalesce("group", "id").alias("group"))
+    found = looked_up(described, "set", stored(groups, "groups"))
+    steps.drop_all(docs.sparkSession)
+    return found.select("id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

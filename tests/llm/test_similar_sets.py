@@ -12,11 +12,11 @@ from histloom.llm.components import connected
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def brute_force(rows, percent=85):
+def brute_force(rows, size=4, percent=85):
     sets = {}
     for i, t in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets[i] = {tuple(w[k : k + 4]) for k in range(len(w) - 3)} or ({tuple(w)} if w else set())
+        sets[i] = {tuple(w[k : k + size]) for k in range(len(w) - size + 1)} or ({tuple(w)} if w else set())
     root = {i: i for i in sets}
 
     def find(i):
@@ -32,7 +32,8 @@ def brute_force(rows, percent=85):
     return {i: (len(s), find(i)) for i, s in sets.items()}
 
 
-def test_matches_comparison_of_all_pairs(documents):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_matches_comparison_of_all_pairs(documents, size, percent):
     rng = random.Random(3)
     texts = []
     for n in (3, 4, 5, 9, 15, 30, 60, 120, 300):
@@ -48,22 +49,23 @@ def test_matches_comparison_of_all_pairs(documents):
     rows += [(1000, None), (1001, ""), (1002, " \n"), (1003, "One"), (1004, "one"), (1005, rows[-1][1].upper())]
     rows += [(2000 + k, rows[-1][1]) for k in range(4)]
     rng.shuffle(rows)
-    got = {r.id: (r.n_shingles, r.group) for r in ss.similar_groups(documents(rows).repartition(3)).collect()}
-    assert got == brute_force(rows)
+    got = {r.id: (r.n_shingles, r.group) for r in ss.similar_groups(documents(rows).repartition(3), size=size, percent=percent).collect()}
+    assert got == brute_force(rows, size, percent)
 
 
-def test_similar_sets_share_a_signature():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_signature(percent):
     rng = np.random.default_rng(2)
     for n in [*range(1, 80), 150, 700, 3000]:
         for _ in range(8):
             pool = np.unique(rng.integers(0, 2**63, 2 * n + 4, dtype=np.uint64) * np.uint64(2))
             a = rng.permutation(pool)[:n]
-            drop = rng.integers(0, n * 15 // 100 + 1)
-            add = max(0, (100 * (n - drop) - 85 * n) // 85)
+            drop = rng.integers(0, n * (100 - percent) // 100 + 1)
+            add = max(0, (100 * (n - drop) - percent * n) // percent)
             b = np.r_[a[drop:], np.setdiff1d(pool, a)[:add]]
             both, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
-            if 100 * both >= 85 * union:
-                shared = np.intersect1d(ss.signatures(np.sort(a), 85), ss.signatures(np.sort(b), 85))
+            if 100 * both >= percent * union:
+                shared = np.intersect1d(ss.signatures(np.sort(a), percent), ss.signatures(np.sort(b), percent))
                 assert len(shared), (n, drop, add)
 
 
