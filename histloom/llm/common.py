@@ -26,6 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(rows: DataFrame, most: int, *key: str, seed: int = 7) -> DataFrame:
+    """About ``most`` of the rows, chosen by a hash of ``key``; all of them if they are fewer.
+
+    Each row is judged by itself, so none has to move.
+    """
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) < int(share * (1 << 53)))
+
+
 def unused_name(df: DataFrame, *wanted: str) -> list[str]:
     """Column names like ``wanted`` that ``df`` does not have yet, in any letter case."""
     taken = {c.lower() for c in df.columns}
