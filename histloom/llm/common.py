@@ -16,14 +16,28 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+#: Makes Spark remove what a finished query shuffled, instead of when the driver next collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, name: str) -> str:
+    """A new folder in the cluster's shared folder that holds ``df``; what was shuffled for it is gone."""
+    conf, path = df.sparkSession.conf, fsx.join(fsx.scratch_root(df.sparkSession, name), "rows")
+    before = conf.get(CLEAN_SHUFFLES, "false")
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
-    path = fsx.join(fsx.scratch_root(df.sparkSession, name), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_written(df, name))
 
 
 def hashed_sample(rows: DataFrame, most: int, *key: str, seed: int = 7) -> DataFrame:
@@ -103,8 +117,7 @@ class Steps:
         self._paths: dict[str, str] = {}
 
     def stored(self, df: DataFrame, name: str) -> DataFrame:
-        spark, path = df.sparkSession, fsx.join(fsx.scratch_root(df.sparkSession, name), "rows")
-        df.write.parquet(path)
+        spark, path = df.sparkSession, _written(df, name)
         self.drop(spark, name)
         self._paths[name] = path
         return spark.read.schema(df.schema).parquet(path)
