@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histloom.functions.stamps import run_clock
+from histloom.operators.hot_keys import join_by_key
 from histloom.spec import (
     COUNT_GROUP,
     DELETED,
@@ -94,11 +95,14 @@ def qa_deleted(ranked: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFr
 def classify_landing(ranked: DataFrame, flags: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFrame:
     """Q: every landed row once per label whose condition holds.
 
-    ``flags`` and ``dkeys`` have one row per key, so the ranked rows are read once
-    and keep their number.
+    ``flags`` and ``dkeys`` have one row per key, so rows keep their number.
     """
     key, first = spec.entity_key, F.col(RANK_COLUMN) == 1
-    known = ranked.join(flags, key, "left").join(dkeys.select(*key).withColumn("_del", F.lit(True)), key, "left")
+    per_key = flags.join(dkeys.select(*key).withColumn("_del", F.lit(True)), key, "full")
+    newest = join_by_key(ranked.where(first), per_key, key, "left").select(*ranked.columns, "_now", "_before", "_del")
+    # only a key's newest row depends on the key, so the others stay where they are
+    none = F.lit(None).cast("boolean")
+    known = newest.unionByName(ranked.where(~first).withColumns({"_now": none, "_before": none, "_del": none}))
     labels = F.array(
         F.when(first & F.col("_now"), NEW_ROW),
         F.when(first & F.col("_before"), NO_CHANGE),

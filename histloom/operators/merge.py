@@ -30,10 +30,14 @@ from pyspark.sql import functions as F
 
 from histloom.functions.keys import key_equal, key_not_null
 from histloom.functions.stamps import end_time, flag, label, open_end, run_clock
+from histloom.operators.hot_keys import join_by_key
+from histloom.operators.sizing import MAX_LOOKUP_ROWS, broadcast_if_small
 from histloom.spec import DELETE_LABEL, INSERT_LABEL, UPDATE_LABEL, HistorySpec, Run
 
 CURRENT = "sys_current_ind"
 BRANCH = "_branch"
+#: Landed keys up to this many are sent to the closed versions; more are matched by moving both.
+MAX_LANDED_KEYS = 10 * MAX_LOOKUP_ROWS
 BRANCHES = ("carry_closed", "carry_current", "expire_update", "expire_delete", "insert")
 
 
@@ -138,30 +142,47 @@ def drop_seen_versions(ranked: DataFrame, history: DataFrame, spec: HistorySpec)
 
 
 def drop_stale_files(ranked: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Landed rows whose file is later than that of every version of their key."""
-    v = _versions(history, spec)
-    cond = _version_cond(ranked, v, spec) & (ranked[spec.file_dt] <= v["_h_" + spec.file_dt])
-    return ranked.join(v, cond, "left_anti")
+    """Landed rows whose file is later than that of every version of their key.
+
+    Only the latest file of a key matters, so history is cut to one row per key first.
+    """
+    latest = history.groupBy(*spec.entity_key).agg(F.max(spec.file_dt).alias("_latest"))
+    known = join_by_key(ranked, latest, spec.entity_key, "left")
+    return known.where(~F.coalesce(F.col(spec.file_dt) <= F.col("_latest"), F.lit(False))).select(*ranked.columns)
 
 
 def drop_deleted_keys(rows: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFrame:
     """Rows whose key is not in D; a NULL key stays."""
-    return rows.join(dkeys.select(*spec.entity_key), spec.entity_key, "left_anti").select(*rows.columns)
-
+    return join_by_key(rows, dkeys.select(*spec.entity_key), spec.entity_key, "left_anti").select(*rows.columns)
 
-def insertable(latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Newest landed rows that pass every insert rule (J3, J4 and J5 in one go).
 
-    One anti join on K with ``same token OR file not later`` rejects exactly
-    what the two separate rules reject, NULLs included, since ``TRUE OR NULL``
-    is TRUE and ``NULL OR NULL`` rejects nothing.
-    """
+def _unlike_versions(latest: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     v = _versions(history, spec)
     cond = _version_cond(latest, v, spec) & (
         (latest[spec.version] == v["_h_" + spec.version])
         | (latest[spec.file_dt] <= v["_h_" + spec.file_dt])
     )
-    return drop_deleted_keys(latest.join(v, cond, "left_anti"), dkeys, spec)
+    return latest.join(v, cond, "left_anti")
+
+
+def insertable(
+    latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec, older: DataFrame | None = None
+) -> DataFrame:
+    """Newest landed rows that pass every insert rule: new token, later file, key not deleted.
+
+    ``older`` holds further versions.  If the landed keys are few, they are sent to
+    it, so that only versions of landed keys move.
+
+    One anti join on K with ``same token OR file not later`` rejects exactly
+    what the two separate rules reject, NULLs included, since ``TRUE OR NULL``
+    is TRUE and ``NULL OR NULL`` rejects nothing.
+    """
+    fresh = _unlike_versions(latest, history, spec)
+    if older is not None:
+        key = spec.entity_key
+        landed = broadcast_if_small(latest.select(*key), MAX_LANDED_KEYS)
+        fresh = _unlike_versions(fresh, older.select(*key, spec.version, spec.file_dt).join(landed, key, "left_semi"), spec)
+    return fresh.join(dkeys.select(*spec.entity_key), spec.entity_key, "left_anti").select(*latest.columns)
 
 
 def stamp_inserts(rows: DataFrame, spec: HistorySpec, run: Run) -> DataFrame:
@@ -180,10 +201,15 @@ def stamp_inserts(rows: DataFrame, spec: HistorySpec, run: Run) -> DataFrame:
 
 
 def open_versions(
-    latest: DataFrame, history: DataFrame, dkeys: DataFrame, spec: HistorySpec, run: Run
+    latest: DataFrame,
+    history: DataFrame,
+    dkeys: DataFrame,
+    spec: HistorySpec,
+    run: Run,
+    older: DataFrame | None = None,
 ) -> DataFrame:
     """Branch insert: newest landed rows that pass every rule, stamped as open."""
-    return stamp_inserts(insertable(latest, history, dkeys, spec), spec, run)
+    return stamp_inserts(insertable(latest, history, dkeys, spec, older), spec, run)
 
 
 def flag_current(
@@ -241,6 +267,7 @@ def merge_history(
     run: Run,
     colocated: bool = False,
     with_branch: bool = False,
+    older: DataFrame | None = None,
 ) -> DataFrame:
     """N: the next history, as history restamped plus the inserts.
 
@@ -248,7 +275,9 @@ def merge_history(
     :func:`change_summary` of all landed rows and ``dkeys`` the distinct deleted
     keys.  With ``colocated`` (history stored bucketed on K, so the joins need
     no shuffle of it) every history row goes through the one cascade; otherwise
-    closed rows bypass the joins, so only current rows are shuffled.
+    closed rows bypass the joins, so only current rows are shuffled.  ``older``
+    holds closed versions stored elsewhere: they are compared with landed rows but
+    are not part of the result.
     """
     h = history.select(*spec.history_columns)
     if colocated:
@@ -256,7 +285,7 @@ def merge_history(
     else:
         closed = closed_rows(h).withColumn(BRANCH, F.lit("carry_closed"))
         restamped = closed.unionByName(_restamp(_flags(current_rows(h), changes, dkeys, spec), spec, run))
-    inserts = open_versions(latest, h, dkeys, spec, run).withColumn(BRANCH, F.lit("insert"))
+    inserts = open_versions(latest, h, dkeys, spec, run, older).withColumn(BRANCH, F.lit("insert"))
     out = restamped.unionByName(inserts)
     return out if with_branch else out.drop(BRANCH)
 

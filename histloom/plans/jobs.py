@@ -15,10 +15,12 @@ from histloom.operators import audit, deletes, landing, merge
 from histloom.plans import fin_core as fc
 from histloom.plans.backfill import load_daily
 from histloom.plans.load import load_history as run_load
+from histloom.plans.nightly import load_tables
+from histloom.plans.quarantine import load_good_rows
 from histloom.sources import files as fsx
 from histloom.sources.landing import FileLanding
 from histloom.sources.store import HistoryStore
-from histloom.spec import LoadError, HistorySpec, Run
+from histloom.spec import CountMismatchError, DuplicateKeyError, HistorySpec, LoadError, Run
 from histloom.streaming import loader as streams
 
 ACCOUNT, CONTACT, RUN = fc.ACCOUNT, fc.CONTACT, fc.EXAMPLE_RUN
@@ -42,22 +44,20 @@ def landed_file(store: HistoryStore, data_dir: str, spec: HistorySpec) -> FileLa
     return store.landing(spec, data_dir, f"{spec.table}_incr.parquet")
 
 
-def load_once(spark: SparkSession, data_dir: str, spec: HistorySpec, name: str, run: Run = RUN):
-    """Adopt, load one batch and return (store, landing, result or error)."""
+def load_once(spark: SparkSession, data_dir: str, spec: HistorySpec, name: str, expected: tuple[type[LoadError], ...] = ()):
+    """Adopt, load one batch and return (store, landing, result or one of the ``expected`` errors)."""
     store = open_store(spark, data_dir, name, spec)
     src = landed_file(store, data_dir, spec)
     try:
-        result = run_load(spark, store, spec, src, fc.feeds(spark, data_dir), run)
-    except LoadError as err:
+        result = run_load(spark, store, spec, src, fc.feeds(spark, data_dir), RUN)
+    except expected as err:
         return store, src, err
     return store, src, result
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One load of all landed account files; the account history read back after it."""
-    store, _, outcome = load_once(spark, data_dir, ACCOUNT, "load_history")
-    if isinstance(outcome, Exception):
-        raise outcome
+    store, _, _outcome = load_once(spark, data_dir, ACCOUNT, "load_history")
     return store.read_history(ACCOUNT)
 
 
@@ -68,7 +68,7 @@ def load_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the load fails its duplicate check after logging and history stays as it
     was; the failure is part of the result, not an error of the job.
     """
-    store, _, _outcome = load_once(spark, data_dir, CONTACT, "load_any_table")
+    store, _, _outcome = load_once(spark, data_dir, CONTACT, "load_any_table", expected=(DuplicateKeyError,))
     return store.read_history(CONTACT)
 
 
@@ -86,11 +86,28 @@ def load_history_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     src = landed_file(store, data_dir, ACCOUNT)
     try:
         load_daily(spark, store, ACCOUNT, src, fc.feeds(spark, data_dir), RUN)
-    except LoadError:
-        pass
+    except (DuplicateKeyError, CountMismatchError):
+        pass  # the days before stay loaded
     return store.read_history(ACCOUNT)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact history after a load that sets broken landed rows aside."""
+    store = open_store(spark, data_dir, "load_with_quarantine", CONTACT)
+    try:
+        load_good_rows(spark, store, CONTACT, landed_file(store, data_dir, CONTACT), fc.feeds(spark, data_dir), RUN)
+    except (DuplicateKeyError, CountMismatchError):
+        pass  # the stored history itself is faulty and stays as it was
+    return store.read_history(CONTACT)
+
+
+def load_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nightly run over both tables; how each one's load ended and what it changed."""
+    store = open_store(spark, data_dir, "load_all_tables", ACCOUNT, CONTACT)
+    loads = [(spec, landed_file(store, data_dir, spec), fc.feeds(spark, data_dir)) for spec in (ACCOUNT, CONTACT)]
+    return load_tables(spark, store, loads, RUN)
+
+
 def restart_drill(
     spark: SparkSession, data_dir: str, spec: HistorySpec, stops: tuple[str, ...], name: str
 ) -> HistoryStore:

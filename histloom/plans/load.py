@@ -7,7 +7,8 @@ Steps, in order:
 3. read landing; stop with nothing applied or logged if it is empty;
 4. stage the newest landed row per key;
 5. stage the distinct deleted keys of both feeds;
-6. merge, and write the next history bucketed on K (read back for the checks);
+6. merge, and write current and newly closed versions bucketed on K (read back for
+   the checks); versions that earlier loads closed are not written again;
 7. count the landed rows per file and label, and write them to the load log
    (replacing this batch's rows if a retry wrote them before);
 8. fail on keys with more than one current version;
@@ -106,7 +107,7 @@ def load_history(
         sc.setJobDescription(f"{spec.table} {run.batch_id}: {what}")
 
     label("read history")
-    history = store.read_history(spec)
+    store.read_history(spec)
     step("started")
 
     done = store.published(spec, run.batch_id)
@@ -133,9 +134,13 @@ def load_history(
     dkeys = store.stage(deletes.deleted_keys(feeds.collect(spec), spec), spec.work_table("deletes"), folder)
     step("staged")
 
+    # closed versions of earlier loads are compared with, but neither moved nor written again
+    recent, older = store.read_parts(spec)
     colocated = store.is_colocated(spec)
     changes = merge.change_summary(rows, spec)
-    merged = merge.merge_history(history, latest, changes, dkeys, spec, run, colocated=colocated, with_branch=True)
+    merged = merge.merge_history(
+        recent, latest, changes, dkeys, spec, run, colocated=colocated, with_branch=True, older=older
+    )
     # Rows of a bucketed snapshot keep their buckets when the count stays the
     # same, so only the inserts move; otherwise every row is realigned once.
     realign = store.needs_realign(spec)
@@ -171,7 +176,7 @@ def load_history(
     step("checked")
 
     label("publish")
-    store.publish(spec, folder, run, files)
+    store.publish(spec, folder, run, files, keep_closed=True)
     step("published")
     if isinstance(source, FileLanding):
         source.retire(files, run.batch_id)

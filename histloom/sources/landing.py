@@ -15,8 +15,12 @@ belongs to whoever lands the extracts.
 
 from __future__ import annotations
 
+import datetime as _dt
+import hashlib
 import json
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -78,39 +82,42 @@ def _footer_problems(declared: dict[str, str]):
                 types = {f.name: spark_type(f.type) for f in stored}
                 for name, want in declared.items():
                     got = types.get(name)
-                    if got is None:
-                        rows.append((path, name, "missing"))
-                    elif got != want:
-                        rows.append((path, name, f"stored as {got}, declared {want}"))
+                    if got != want:
+                        rows.append((path, name, f"stored as {got}, declared {want}" if got else "missing"))
+                        break
             yield pandas.DataFrame(rows, columns=["path", "column", "problem"])
 
     return check
 
 
-def _schema_problems(spark: SparkSession, paths: list[str], declared: dict[str, str]) -> list[dict[str, str]]:
-    """The footer check by Spark's own reader, one file at a time."""
-    out = []
-    for path in paths:
-        stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
-        for name, want in declared.items():
-            if stored.get(name) != want:
-                problem = f"stored as {stored[name]}, declared {want}" if name in stored else "missing"
-                out.append({"path": path, "column": name, "problem": problem})
-    return out
+def _schema_problem(spark: SparkSession, path: str, declared: dict[str, str]) -> tuple[str, str, str] | None:
+    """The footer check of one file by Spark's own reader."""
+    stored = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+    for name, want in declared.items():
+        if stored.get(name) != want:
+            return path, name, f"stored as {stored[name]}, declared {want}" if name in stored else "missing"
+    return None
 
 
 def check_footers(spark: SparkSession, paths: list[str], schema: T.StructType) -> None:
-    """Raises :class:`SchemaMismatchError` if a file lacks or retypes a declared column."""
+    """Raises :class:`SchemaMismatchError` if a file lacks or retypes a declared column.
+
+    One job checks all files.  Files in a store that only Spark's readers open are
+    then checked by small jobs that run at the same time.
+    """
     if not paths:
         return
     declared = {f.name: f.dataType.simpleString() for f in schema.fields}
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     listing = listing.repartition(max(1, min(len(paths) // 64 + 1, spark.sparkContext.defaultParallelism)))
-    bad = listing.mapInPandas(_footer_problems(declared), "path string, column string, problem string")
-    unreached = [r["path"] for r in bad.where(F.col("problem") == UNREACHED).select("path").collect()]
-    found = bad.where(F.col("problem") != UNREACHED).limit(20).collect() or _schema_problems(spark, unreached, declared)
+    # at most one row for each listed file
+    bad = [tuple(r) for r in listing.mapInPandas(_footer_problems(declared), "path string, column string, problem string").collect()]
+    found = [r for r in bad if r[2] != UNREACHED]
+    if not found and bad:
+        with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+            found = [r for r in pool.map(lambda row: _schema_problem(spark, row[0], declared), bad) if r]
     if found:
-        detail = "; ".join(f"{r['path']}: {r['column']} {r['problem']}" for r in found)
+        detail = "; ".join(f"{path}: {column} {problem}" for path, column, problem in found[:20])
         raise SchemaMismatchError(f"landed files do not match the declared schema: {detail}")
 
 
@@ -125,6 +132,12 @@ def read_landing(spark: SparkSession, spec: HistorySpec, paths: list[str]) -> Da
     return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
+def _plain_path(path: str) -> str:
+    """A file's path however Spark or the file system writes it."""
+    scheme, colon, rest = path.partition(":")
+    return f"{scheme}:{unquote(rest).replace('///', '/', 1)}" if colon else unquote(path)
+
+
 class FileLanding:
     """A landing folder of extract files with a ledger of the files already loaded."""
 
@@ -168,11 +181,22 @@ class FileLanding:
     def read(self, paths: list[str] | None = None) -> DataFrame:
         return read_landing(self.spark, self.spec, self.pending_files() if paths is None else paths)
 
+    def last_days(self, paths: list[str]) -> dict[str, _dt.date | None]:
+        """For each of ``paths`` the latest file date among its rows; None if it has rows without one."""
+        if not paths:
+            return {}
+        day = F.to_date(self.spec.file_dt)
+        rows = self.spark.read.schema(self.spec.landing_schema).parquet(*paths)
+        found = rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.max(day).alias("day"), F.bool_or(day.isNull()).alias("undated")).collect()
+        days = {_plain_path(r["path"]): None if r["undated"] else r["day"] for r in found}
+        return {p: days.get(_plain_path(p), _dt.date.min) for p in paths}
+
     def retire(self, paths: list[str], batch_id: str) -> None:
         """Records ``paths`` as loaded by ``batch_id``; a repeated call changes nothing."""
         if not paths:
             return
-        marker = fsx.join(self.ledger, f"{batch_id}.json")
+        files = hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()[:12]
+        marker = fsx.join(self.ledger, f"{batch_id}-{files}.json")
         if fsx.exists(self.spark, marker):
             return
         fsx.mkdirs(self.spark, self.ledger)

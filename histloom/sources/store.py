@@ -12,8 +12,9 @@ keeps, under one root folder on shared storage:
     published without reading every record.
 ``<table>/runs/<batch>-<attempt>/``
     The work tables of one load attempt.  The merged history is written here,
-    bucketed on the entity key, and becomes the new snapshot when published,
-    so it is written once.
+    current and closed versions apart, both bucketed on the entity key.  When it
+    is published, the current ones become the new snapshot.  The closed ones join
+    those of earlier loads, which no later load writes again.
 ``<table>/landing_ledger/``
     Landed files already loaded (see :class:`~histloom.sources.landing.FileLanding`).
 ``_load_log/batch_id=<id>/``
@@ -46,6 +47,7 @@ from histloom.sources.landing import FileLanding
 from histloom.spec import LOAD_LOG_SCHEMA, HistorySpec, MissingHistoryError, Run
 
 _SEQ_WIDTH = 10
+CURRENT = "sys_current_ind"
 
 # Stored history per bucket that the bucket count aims at, and its upper bound.
 TARGET_BUCKET_BYTES = 1 << 30
@@ -207,17 +209,35 @@ class HistoryStore:
         commit = self.latest_commit(spec)
         if commit is None:
             raise MissingHistoryError(f"The table {spec.table}_hist does not exist.")
+        recent, older = self._parts(spec, commit)
+        df = recent if older is None else recent.unionByName(older)
+        df.createOrReplaceTempView(f"{spec.table}_hist")
+        return df
+
+    def read_parts(self, spec: HistorySpec) -> tuple[DataFrame, DataFrame | None]:
+        """The history as the part that a load rewrites and the closed versions it leaves alone, if any."""
+        return self._parts(spec, self.latest_commit(spec))
+
+    def _parts(self, spec: HistorySpec, commit: dict) -> tuple[DataFrame, DataFrame | None]:
         schema = T.StructType.fromJson(json.loads(commit["schema"]))
+        apart = T.StructType([f for f in schema if f.name != CURRENT])
+        stored = apart if commit.get("apart") else schema
+
+        def whole(df: DataFrame, current: int) -> DataFrame:
+            return df.withColumn(CURRENT, F.lit(current)) if commit.get("apart") else df
+
         if commit["buckets"]:
             name = self._snapshot_table(spec, commit)
             if not self.spark.catalog.tableExists(name):
-                self._register_bucketed(name, commit["snapshot"], schema, spec.entity_key, commit["buckets"])
-            df = self.spark.read.table(name)
+                self._register_bucketed(name, commit["snapshot"], stored, spec.entity_key, commit["buckets"])
+            recent = self.spark.read.table(name)
         else:
-            df = self.spark.read.schema(schema).parquet(commit["snapshot"])
-        df = df.select(*spec.history_columns)
-        df.createOrReplaceTempView(f"{spec.table}_hist")
-        return df
+            recent = self.spark.read.schema(stored).parquet(commit["snapshot"])
+        recent = whole(recent, 1).select(*spec.history_columns)
+        if not commit.get("closed"):
+            return recent, None
+        older = self.spark.read.schema(apart).parquet(*commit["closed"])
+        return recent, whole(older, 0).select(*spec.history_columns)
 
     def is_colocated(self, spec: HistorySpec) -> bool:
         """True when the current snapshot is bucketed on K."""
@@ -231,11 +251,14 @@ class HistoryStore:
             f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS LOCATION '{path}'"
         )
 
-    def _write_bucketed(self, df: DataFrame, name: str, path: str, key: list[str], n: int) -> DataFrame:
+    def _write_bucketed(
+        self, df: DataFrame, name: str, path: str, key: list[str], n: int, apart: tuple[str, ...] = ()
+    ) -> DataFrame:
         self.spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
         (
             df.write.mode("overwrite")
             .format("parquet")
+            .partitionBy(*apart)
             .bucketBy(n, *key)
             .sortBy(*key)
             .option("path", path)
@@ -247,6 +270,8 @@ class HistoryStore:
     def write_history_work(self, spec: HistorySpec, merged: DataFrame, folder: str, realign: bool) -> DataFrame:
         """Writes N as the history work table, bucketed on K, and reads it back.
 
+        Current and closed versions go to folders of their own.
+
         With ``realign`` every row is hash partitioned into the bucket layout
         first (the first load of an adopted history); otherwise rows already
         arrive bucket by bucket from the bucketed scan and only the caller's
@@ -254,18 +279,28 @@ class HistoryStore:
         """
         n = self.bucket_count(spec)
         rows = merged.repartition(n, *spec.entity_key) if realign else merged
-        return self._write_bucketed(rows, spec.work_table("history"), fsx.join(folder, "history"), spec.entity_key, n)
+        path = fsx.join(folder, "history")
+        written = self._write_bucketed(rows, spec.work_table("history"), path, spec.entity_key, n, apart=(CURRENT,))
+        return written.select(*spec.history_columns)
 
-    def publish(self, spec: HistorySpec, folder: str, run: Run, files: list[str]) -> dict:
+    def publish(self, spec: HistorySpec, folder: str, run: Run, files: list[str], keep_closed: bool = False) -> dict:
         """Switches the current history to the work table in ``folder``.
 
-        The old snapshot is removed after the switch if this store object wrote it.
+        With ``keep_closed`` the closed versions of earlier loads stay part of the
+        history; the work table then holds only those this run closed.  The old
+        snapshot is removed after the switch if this store object wrote it.
         """
         old = self.latest_commit(spec)
+        current, closed = (fsx.join(folder, "history", f"{CURRENT}={flag}") for flag in (1, 0))
+        fsx.mkdirs(self.spark, current)  # missing if no version is current
+        self._made.add(current)
+        earlier = old.get("closed", []) if old and keep_closed else []
         record = self._commit(
             spec,
             {
-                "snapshot": fsx.join(folder, "history"),
+                "snapshot": current,
+                "closed": [*earlier, *([closed] if fsx.exists(self.spark, closed) else [])],
+                "apart": True,
                 "buckets": self.bucket_count(spec),
                 "batch_id": run.batch_id,
                 "clock": run.clock,
@@ -350,6 +385,24 @@ class HistoryStore:
             .parquet(self.log_dir)
         )
 
+    def write_quarantine(self, spec: HistorySpec, rows: DataFrame, batch_id: str) -> None:
+        """Writes a batch's rejected landed rows, replacing any that the same batch wrote before."""
+        (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(fsx.join(self._table_dir(spec), "quarantine"))
+        )
+
+    def read_quarantine(self, spec: HistorySpec) -> DataFrame:
+        """Every rejected landed row with its ``reason`` and ``batch_id``."""
+        schema = T.StructType([*spec.landing_schema, T.StructField("reason", T.StringType()), T.StructField("batch_id", T.StringType())])
+        path = fsx.join(self._table_dir(spec), "quarantine")
+        if not fsx.list_names(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read_log(self) -> DataFrame:
         """The whole load log: the adopted rows, then every batch written here."""
         cols = LOAD_LOG_SCHEMA.fieldNames()
