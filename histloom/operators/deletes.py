@@ -35,6 +35,8 @@ class DeleteFeedColumns:
     log_table_name: str = "table_name"
     log_event_type: str = "event_type"
     delete_event: int = 0
+    feed_time: str = "deleted_dt"
+    log_time: str = "event_dt"
     environment: str = "sys_environment_name"
 
 
@@ -85,6 +87,21 @@ def collect_deletes(
     return id_coded_deletes(feed, lookup, spec, cols).unionByName(sync_log_deletes(log, spec, cols))
 
 
+def dated_deletes(
+    feed: DataFrame, lookup: DataFrame, log: DataFrame, spec: HistorySpec, cols: DeleteFeedColumns = FEED
+) -> DataFrame:
+    """Both feeds' deletes of this table with the time of each as ``at``, repeats kept."""
+    names = lookup.where(F.col(cols.lookup_table_name) == spec.table)
+    names = broadcast_if_small(names.select(F.col(cols.lookup_table_id).alias(cols.feed_table_id), cols.environment))
+    coded = feed.join(names, [cols.feed_table_id, cols.environment])
+    logged = log.where((F.col(cols.log_table_name) == spec.table) & (F.col(cols.log_event_type) == cols.delete_event))
+
+    def dated(rows: DataFrame, record: str, time: str) -> DataFrame:
+        return rows.select(F.col(record).cast(_key_type(spec)).alias(spec.primary_key), F.col(cols.environment).alias(spec.environment), F.col(time).alias("at"))
+
+    return dated(coded, cols.feed_key, cols.feed_time).unionByName(dated(logged, cols.log_key, cols.log_time))
+
+
 def deleted_keys(deletes: DataFrame, spec: HistorySpec) -> DataFrame:
     """Distinct non-NULL keys of D; a NULL can never match, so it is dropped."""
     key = spec.entity_key

@@ -7,8 +7,9 @@ states the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histloom.operators import deletes, marts
+from histloom.operators import deletes, marts, monitoring, timelines
 from histloom.plans import fin_core as fc
 from histloom.plans.jobs import open_store
 from histloom.plans.reports import inputs
@@ -159,3 +160,112 @@ SELECT * REPLACE (
   CASE WHEN sys_updated_dt > TIMESTAMP '{ROLL_BACK_TO}' THEN sys_effective_from_dt ELSE sys_updated_dt END AS sys_updated_dt)
 FROM account_hist WHERE sys_effective_from_dt <= TIMESTAMP '{ROLL_BACK_TO}'
 """
+
+
+EVENT_DETAILS = ["ts", "status", "branch_code", "currency", "balance"]
+
+
+def account_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account event of the sync log with the account's details as the history held them at that moment."""
+    events = fc.sync_log(spark, data_dir).where(F.col("table_name") == ACCOUNT.table).withColumnRenamed("record_key", ACCOUNT.primary_key)
+    columns = [*EVENT_DETAILS, marts.TO, "sys_source_deleted_ind"]
+    facts = timelines.with_last_version(events, fc.history(spark, data_dir, ACCOUNT), ACCOUNT.entity_key, "event_dt", columns)
+    gone = (F.col("version.sys_source_deleted_ind") == 1) & (F.col(f"version.{marts.TO}") < F.col("event_dt"))
+    return facts.select("sync_id", *ACCOUNT.entity_key, "event_type", "event_dt", F.col(f"version.{marts.FROM}").alias("version_from"),
+                        *(F.col(f"version.{c}").alias(c) for c in EVENT_DETAILS), F.coalesce(gone, F.lit(False)).alias("after_delete"))
+
+
+ACCOUNT_EVENT_FACTS_SQL = """
+SELECT s.sync_id, s.record_key AS account_id, s.sys_environment_name, s.event_type, s.event_dt, h.sys_effective_from_dt AS version_from,
+       h.ts, h.status, h.branch_code, h.currency, h.balance,
+       coalesce(h.sys_source_deleted_ind = 1 AND h.sys_effective_to_dt < s.event_dt, false) AS after_delete
+FROM (SELECT * FROM sync_log WHERE table_name = 'account') s ASOF LEFT JOIN account_hist h
+  ON h.account_id = s.record_key AND h.sys_environment_name = s.sys_environment_name AND s.event_dt >= h.sys_effective_from_dt
+"""
+
+
+def owner_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an account named an owner whom the contact history did not hold."""
+    on = {"owner_contact_id": CONTACT.primary_key, ACCOUNT.environment: CONTACT.environment}
+    gaps = timelines.unheld_references(fc.history(spark, data_dir, ACCOUNT), fc.history(spark, data_dir, CONTACT), ACCOUNT.entity_key, on)
+    return gaps.select(*ACCOUNT.entity_key, "owner_contact_id", "missing_from", "missing_to", F.col("known").alias("owner_known"))
+
+
+OWNER_GAPS_SQL = """
+WITH v AS (
+  SELECT account_id AS k, sys_environment_name AS e, owner_contact_id AS x, sys_effective_from_dt AS f,
+         sys_effective_to_dt + CASE WHEN sys_current_ind = 0 THEN INTERVAL 4320 MICROSECOND ELSE INTERVAL 0 SECOND END AS t
+  FROM account_hist WHERE owner_contact_id IS NOT NULL),
+c AS (
+  SELECT contact_id AS x, sys_environment_name AS e, sys_effective_from_dt AS f,
+         sys_effective_to_dt + CASE WHEN sys_current_ind = 0 THEN INTERVAL 4320 MICROSECOND ELSE INTERVAL 0 SECOND END AS t
+  FROM contact_hist),
+p AS (SELECT k, e, x, f AS moment FROM v UNION SELECT k, e, x, t FROM v
+      UNION SELECT v.k, v.e, v.x, unnest([c.f, c.t]) FROM v JOIN c USING (x, e)),
+s AS (SELECT *, lead(moment) OVER (PARTITION BY k, e, x ORDER BY moment) AS upto FROM p),
+m AS (SELECT *, EXISTS (FROM v WHERE v.k = s.k AND v.e = s.e AND v.x = s.x AND v.f <= s.moment AND s.moment < v.t)
+            AND NOT EXISTS (FROM c WHERE c.x = s.x AND c.e = s.e AND c.f <= s.moment AND s.moment < c.t) AS missing FROM s WHERE upto IS NOT NULL),
+r AS (SELECT *, count(*) FILTER (WHERE NOT missing) OVER (PARTITION BY k, e, x ORDER BY moment) AS run FROM m)
+SELECT k AS account_id, e AS sys_environment_name, x AS owner_contact_id, min(moment) AS missing_from, max(upto) AS missing_to,
+       (x, e) IN (SELECT (x, e) FROM c) AS owner_known
+FROM r WHERE missing GROUP BY k, e, x, run
+"""
+
+
+SOURCE_DETAILS = ["status", "branch_code", "currency", "balance"]
+
+
+def account_source_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account history by source time, rebuilt from every stored and landed row and all dated deletes."""
+    columns = [*ACCOUNT.entity_key, ACCOUNT.version, ACCOUNT.file_dt, ACCOUNT.file_name, *SOURCE_DETAILS]
+    states = fc.history(spark, data_dir, ACCOUNT).select(*columns).unionByName(fc.landing(spark, data_dir, ACCOUNT).select(*columns))
+    feeds = fc.feeds(spark, data_dir)
+    gone = deletes.dated_deletes(feeds.feed, feeds.lookup, feeds.sync_log, ACCOUNT)
+    return timelines.by_source_time(states, gone, ACCOUNT, SOURCE_DETAILS)
+
+
+ACCOUNT_SOURCE_HISTORY_SQL = """
+WITH a AS (
+  SELECT account_id, sys_environment_name, sys_file_dt AS f, ts, status, branch_code, currency, balance,
+         row_number() OVER (PARTITION BY account_id, sys_environment_name, sys_file_dt ORDER BY sys_file_name DESC NULLS LAST, ts DESC,
+           status DESC NULLS LAST, branch_code DESC NULLS LAST, currency DESC NULLS LAST, balance DESC NULLS LAST) AS n
+  FROM (SELECT account_id, sys_environment_name, sys_file_name, sys_file_dt, ts, status, branch_code, currency, balance FROM account_hist
+        UNION ALL SELECT account_id, sys_environment_name, sys_file_name, sys_file_dt, ts, status, branch_code, currency, balance FROM account_incr)
+  WHERE account_id IS NOT NULL AND ts IS NOT NULL AND sys_file_dt IS NOT NULL),
+d AS (SELECT f.record_key AS account_id, f.sys_environment_name, f.deleted_dt AS g
+      FROM delete_feed f JOIN table_ids USING (table_id, sys_environment_name) WHERE table_name = 'account'
+      UNION SELECT record_key, sys_environment_name, event_dt FROM sync_log WHERE table_name = 'account' AND event_type = 0),
+s AS (SELECT * EXCLUDE (n), lead(f) OVER (PARTITION BY account_id, sys_environment_name ORDER BY f) AS u FROM a WHERE n = 1),
+w AS (SELECT s.*, d.g FROM s ASOF LEFT JOIN d
+      ON d.account_id = s.account_id AND d.sys_environment_name = s.sys_environment_name AND s.f < d.g),
+e AS (SELECT *, coalesce(g <= coalesce(u, TIMESTAMP '9999-12-31'), false) AS gone FROM w),
+r AS (SELECT *, lag(ts) OVER k IS DISTINCT FROM ts OR lag(gone) OVER k AS starts FROM e
+      WINDOW k AS (PARTITION BY account_id, sys_environment_name ORDER BY f)),
+q AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY account_id, sys_environment_name ORDER BY f) AS run FROM r)
+SELECT account_id, sys_environment_name, min(f) AS valid_from,
+       arg_max(CASE WHEN gone THEN g ELSE coalesce(u, TIMESTAMP '9999-12-31') END, f) AS valid_to, arg_max(gone, f) AS ended_by_delete,
+       first(ts ORDER BY f) AS ts, first(status ORDER BY f) AS status, first(branch_code ORDER BY f) AS branch_code,
+       first(currency ORDER BY f) AS currency, first(balance ORDER BY f) AS balance
+FROM q GROUP BY account_id, sys_environment_name, run
+"""
+
+
+def unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs with their row counts per outcome, marked where they depart from the table's recent norm."""
+    return monitoring.unusual_counts(fc.load_runs(spark, data_dir), fc.load_log(spark, data_dir))
+
+
+UNUSUAL_LOADS_SQL = """
+WITH r AS (SELECT pipeline_run_id, table_name, min(started_dt) AS started_dt FROM load_runs GROUP BY ALL),
+l AS (SELECT sys_inserted_by, table_name, count_desc, CAST(sum(total_rows) AS BIGINT) AS n FROM load_log GROUP BY ALL),
+t AS (SELECT r.*, d.count_desc, coalesce(l.n, 0) AS total_rows
+      FROM r CROSS JOIN (VALUES ('CTAS New Row'), ('CTAS No Change'), ('Duplicate In External Files'), ('Deleted From Source')) d(count_desc)
+      LEFT JOIN l ON l.sys_inserted_by = r.pipeline_run_id AND l.table_name = r.table_name AND l.count_desc = d.count_desc),
+b AS (SELECT *, list(total_rows) OVER (PARTITION BY table_name, count_desc ORDER BY started_dt, pipeline_run_id
+                                       ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS earlier FROM t),
+m AS (SELECT *, CASE WHEN len(earlier) >= 7 THEN CAST(list_median(earlier) AS DOUBLE) END AS norm FROM b),
+s AS (SELECT *, CASE WHEN norm IS NOT NULL THEN CAST(list_median(list_transform(earlier, lambda x: abs(x - norm))) AS DOUBLE) END AS spread FROM m)
+SELECT pipeline_run_id, table_name, count_desc, started_dt, total_rows, norm, spread,
+       coalesce(abs(total_rows - norm) > 5 * greatest(spread, 1), false) AS is_unusual
+FROM s
+"""

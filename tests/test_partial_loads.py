@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from builders import ITEM, RUN, feeds, history_df, landed, landing_df, version, write_parquet
 from histloom.operators import audit, hot_keys, merge
@@ -143,7 +144,7 @@ def test_files_are_checked_in_one_job_or_by_spark(spark, scratch, monkeypatch):
     # one query: a job that deals out the listing and one that reads the footers
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("footers")) <= 2
     # as if only Spark could open the files
-    schema = ITEM.landing_schema.add("more", "int")
+    schema = ITEM.landing_schema.add("more", T.IntegerType())
     for reach in (landing._footer_problems, lambda declared: _unreached):
         monkeypatch.setattr(landing, "_footer_problems", reach)
         landing.check_footers(spark, paths, ITEM.landing_schema)
