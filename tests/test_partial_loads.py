@@ -143,20 +143,20 @@ def test_files_are_checked_in_one_job_or_by_spark(spark, scratch, monkeypatch):
     landing.check_footers(spark, paths, ITEM.landing_schema)
     # one query: a job that deals out the listing and one that reads the footers
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("footers")) <= 2
+
+    def unreached(batches):
+        for batch in batches:
+            yield batch.assign(column="", problem="unreached")
+
     # as if only Spark could open the files
     schema = ITEM.landing_schema.add("more", T.IntegerType())
-    for reach in (landing._footer_problems, lambda declared: _unreached):
+    for reach in (landing._footer_problems, lambda declared: unreached):
         monkeypatch.setattr(landing, "_footer_problems", reach)
         landing.check_footers(spark, paths, ITEM.landing_schema)
         with pytest.raises(landing.SchemaMismatchError, match="more missing"):
             landing.check_footers(spark, paths, schema)
 
 
-def _unreached(batches):
-    for batch in batches:
-        yield batch.assign(column="", problem="unreached")
-
-
 def test_days_of_files(spark, scratch):
     write_parquet(landing_df(spark, [landed(1, 1, 1), landed(1, 2, 3)]), f"{scratch}/in/a b%.parquet")
     write_parquet(landing_df(spark, [landed(1, 1, 1), landed(2, 1, 9, file_time=None)]), f"{scratch}/in/c.parquet")
