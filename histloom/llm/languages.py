@@ -18,19 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histloom.llm.common import mixed, table, utf8_values
+from histloom.llm.common import mixed, sent_if_small, stored, table, utf8_values
 from histloom.llm.fertility import piece_model
+from histloom.llm.mixing import uniform
 from histloom.llm.neighbours import remainder
 
 #: Documents of each language that the models learn from; a hash of their ids picks them.
 SAMPLE_ROWS = 500
+SEED = 5
 UNKNOWN = "und"
 #: Starts a word, as in the vocabulary.
 START = "▁"
-#: Longer words count as several.
+#: Longer words are added up as logarithms, which takes longer.
 MAX_CHARS = 32
 #: Added to each piece's count, and the probability of a character that is no piece.
 SMOOTHING, STRANGE = 0.05, 1e-7
@@ -107,12 +109,16 @@ class WordChances(dict):
 
     def forward(self, words: list[str]) -> np.ndarray:
         """Log probability of each word, summed over all ways to cut it."""
-        parts, owner = [], []
-        for number, word in enumerate(words):
-            marked = START + word
-            for k in range(0, len(marked), MAX_CHARS):
-                parts.append(marked[k : k + MAX_CHARS])
-                owner.append(number)
+        marked = [START + word for word in words]
+        logs = np.zeros((len(words), len(self.models.languages)))
+        for long in (False, True):
+            some = [i for i, word in enumerate(marked) if (len(word) > MAX_CHARS) == long]
+            if some:
+                logs[some] = self._sums([marked[i] for i in some], long)
+        return logs
+
+    def _sums(self, parts: list[str], long: bool) -> np.ndarray:
+        """As ``forward``; the probabilities of ``long`` words are too small to add up except as logarithms."""
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         chars = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         place = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -120,19 +126,23 @@ class WordChances(dict):
         starts, ends, pieces = self._found(chars, left)
         # slot s of a part holds the probability of its first s characters
         slot = np.arange(len(chars)) + np.repeat(np.arange(len(parts)), lengths)
-        total = np.zeros((len(chars) + len(parts), len(self.models.languages)))
+        total = np.full((len(chars) + len(parts), len(self.models.languages)), -np.inf if long else 0.0)
         first = np.cumsum(lengths + 1) - lengths - 1
-        total[first] = 1
+        total[first] = 0 if long else 1
         by_place = np.argsort(place[starts], kind="stable")
         starts, ends, pieces = starts[by_place], ends[by_place], pieces[by_place]
         chance = np.concatenate([self.models.chance, np.full((1, total.shape[1]), STRANGE)])
+        if long:
+            chance = np.log(chance)
         edges = np.searchsorted(place[starts], np.arange(place.max(initial=-1) + 2))
         for a, b in zip(edges, edges[1:]):
             # pieces that start at one place of a part end at different ones
             at = slot[starts[a:b]]
-            total[at + ends[a:b]] += total[at] * chance[pieces[a:b]]
-        logs = np.log(total[first + lengths])
-        return np.stack([np.bincount(owner, logs[:, k], len(words)) for k in range(logs.shape[1])], 1)
+            if long:
+                total[at + ends[a:b]] = np.logaddexp(total[at + ends[a:b]], total[at] + chance[pieces[a:b]])
+            else:
+                total[at + ends[a:b]] += total[at] * chance[pieces[a:b]]
+        return total[first + lengths] if long else np.log(total[first + lengths])
 
     def _found(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, length, piece) of every piece in the text; piece -1 for a character alone that is none."""
@@ -170,17 +180,14 @@ def _count_pieces(model: bytes):
 
 
 def learn(docs: DataFrame, rows: int = SAMPLE_ROWS, model: bytes | None = None) -> PieceModels:
-    """Models from at most ``rows`` documents (id, text, lang) of each language."""
+    """Models from about ``rows`` documents (id, text, lang) of each language; without any, models of no language."""
     model = model or piece_model()
     known = docs.where("id is not null and text is not null and lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    sample = known.select("id", "lang").withColumn("place", place).where(F.col("place") <= rows).select("id", "lang")
-    texts = known.join(F.broadcast(sample), ["id", "lang"]).select("text", "lang")
+    shares = stored(known.groupBy("lang").agg((rows / F.count("*")).alias("share")), "languages")
+    texts = known.join(sent_if_small(shares), "lang").where(uniform(SEED, "id") < F.col("share")).select("text", "lang")
     counted = texts.mapInArrow(_count_pieces(model), "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n"))
     found = counted.toArrow()
     languages = tuple(sorted(set(found["lang"].to_pylist())))
-    if not languages:
-        raise ValueError("no document has a text and a language to learn from")
     pieces = _pieces(model)
     counts = np.full((len(pieces), len(languages)), SMOOTHING)
     column = {lang: k for k, lang in enumerate(languages)}
@@ -196,7 +203,8 @@ def identify(docs: DataFrame, models: PieceModels, text_column: str = "text") ->
     """The other columns of ``docs``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     Languages count as equally likely beforehand; the first by name wins a tie.  A
-    null text, or one without a letter, is ``und`` with score 0.
+    null text, or one without a letter, is ``und`` with score 0, and so is every text if the
+    models know no language.  Columns called like the added ones are replaced.
     """
     rest = [c for c in docs.columns if c not in (text_column, "lang_pred", "score")]
 
@@ -205,6 +213,9 @@ def identify(docs: DataFrame, models: PieceModels, text_column: str = "text") ->
         for batch in batches:
             names, scores = [], []
             texts = utf8_values(batch.column(0))
+            if not models.languages:
+                names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+                texts = []
             for i in range(0, len(texts), BLOCK):
                 words = [t.split() for t in texts[i : i + BLOCK]]
                 owner = np.repeat(np.arange(len(words)), list(map(len, words)))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histloom.llm.common import table, utf8_values
+from histloom.llm.common import hashed_sample, table, utf8_values
 
 #: Labelled documents that the vote knows; a hash of their ids picks them.
 SAMPLE_ROWS = 4096
@@ -98,27 +98,31 @@ def _share_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["shares", "label"])
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Voters:
-    """Voters from at most ``rows`` of ``labels`` (id, label 0 or 1) and their texts in ``docs`` (id, text)."""
+def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Voters | None:
+    """Voters, or None without any, from about ``rows`` of ``labels`` (id, label 0 or 1) and their texts in ``docs`` (id, text)."""
     usable = labels.where("id is not null and label in (0, 1)")
-    sample = usable.orderBy(F.xxhash64("id"), "id", "label").limit(rows)
+    sample = hashed_sample(usable, rows, "id")
     found = docs.join(F.broadcast(sample), "id").select("text", "label").mapInArrow(_share_rows, "shares binary, label int")
     got = found.toArrow()
     if not got.num_rows:
-        raise ValueError("no labelled document has a text to learn from")
+        return None
     order = sorted(range(got.num_rows), key=lambda i: (got["shares"][i].as_py(), got["label"][i].as_py()))
     shares = np.stack([np.frombuffer(got["shares"][i].as_py(), np.float32) for i in order])
     return Voters.fit(shares, got["label"].to_numpy()[order])
 
 
-def score_texts(docs: DataFrame, voters: Voters, text_column: str = "text") -> DataFrame:
-    """The other columns of ``docs`` and ``score``, from 0 to 1; empty and null texts get the overall share of label 1."""
+def score_texts(docs: DataFrame, voters: Voters | None, text_column: str = "text") -> DataFrame:
+    """The other columns of ``docs`` and ``score``, from 0 to 1; a column of that name is replaced.
+
+    Empty and null texts get the overall share of label 1, and without voters all get 0.5.
+    """
     rest = [c for c in docs.columns if c not in (text_column, "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8_values(batch.column(0))
-            scores = [voters.score(term_shares(texts[i : i + BLOCK])) for i in range(0, len(texts), BLOCK)]
+            blocks = (texts[i : i + BLOCK] for i in range(0, len(texts), BLOCK))
+            scores = [voters.score(term_shares(block)) if voters else np.full(len(block), 0.5) for block in blocks]
             columns = [*batch.columns[1:], pa.array(np.concatenate([np.zeros(0), *scores]))]
             yield pa.RecordBatch.from_arrays(columns, names=[*rest, "score"])
 

@@ -52,3 +52,24 @@ def test_held_out_accuracy(spark, data_root):
     both = got.merge(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang").toPandas(), on="doc_id")
     both = both[both.held_out & both.lang.notna()]
     assert (both.lang_pred == both.lang).mean() > 0.95
+
+
+def test_long_words_are_scored_whole():
+    models = lg.PieceModels(("a", "b"), ["▁", "x", "xy", "y", "yx"], np.array([[0.2, 0.1], [0.3, 0.2], [0.1, 0.4], [0.2, 0.2], [0.2, 0.1]]))
+    word = "▁" + "xyy" * 400 + "z"
+    sums = np.full((len(word) + 1, 2), -np.inf)
+    sums[0] = 0
+    for end in range(1, len(word) + 1):
+        for length in (1, 2):
+            piece = word[end - length : end] if end >= length else None
+            chance = models.chance[models.pieces.index(piece)] if piece in models.pieces else np.full(2, lg.STRANGE if length == 1 else 0)
+            with np.errstate(divide="ignore"):
+                sums[end] = np.logaddexp(sums[end], sums[end - length] + np.log(chance)) if piece else sums[end]
+    got = lg.WordChances(models).forward(["xy", word[1:], "y"])
+    assert np.allclose(got[1], sums[-1]) and np.allclose(got[2], np.log([0.2 * 0.2, 0.1 * 0.2]))
+
+
+def test_nothing_to_learn_from(documents):
+    models = lg.learn(documents([]).selectExpr("doc_id as id", "text", "lang"))
+    assert lg.identify(documents([]), models).count() == 0
+    assert [(r.lang_pred, r.score) for r in lg.identify(documents([(1, "some words")]), models).collect()] == [("und", 0.0)]

@@ -48,3 +48,9 @@ def test_held_out_accuracy(spark, data_root):
     auc = (rank[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
     print("accuracy", (both.predicted == both.quality).mean(), "AUC", auc)
     assert (both.predicted == both.quality).mean() > 0.93 and auc > 0.93
+
+
+def test_nothing_to_learn_from(spark, documents):
+    labels = spark.createDataFrame([], "id long, label int")
+    assert nb.learn(documents([]).selectExpr("doc_id as id", "text"), labels) is None
+    assert [r.score for r in nb.score_texts(documents([(1, "words"), (2, None)]), None).collect()] == [0.5, 0.5]
