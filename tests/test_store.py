@@ -80,12 +80,12 @@ def test_second_load_reads_bucketed_history_without_a_shuffle(spark, scratch):
     _load(spark, store, scratch, [landed(1, 2, 2), landed(40, 1, 2)], 1)
     assert store.is_colocated(ITEM) and not store.needs_realign(ITEM)
 
-    history = store.read_history(ITEM)
+    history, closed = store.read_parts(ITEM)
     rows = spark.read.parquet(write_parquet(landing_df(spark, [landed(2, 2, 3), landed(41, 1, 3)]), f"{scratch}/next"))
     latest = landing.latest_per_key(rows, ITEM)
     changes = merge.change_summary(rows, ITEM)
     dkeys = deletes.deleted_keys(feeds(spark).collect(ITEM), ITEM)
-    merged = merge.merge_history(history, latest, changes, dkeys, ITEM, RUN.later("batch-2", hours=2), colocated=True)
+    merged = merge.merge_history(history, latest, changes, dkeys, ITEM, RUN.later("batch-2", hours=2), colocated=True, older=closed)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         scans = _scans(merged._jdf.queryExecution().executedPlan())
