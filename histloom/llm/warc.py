@@ -7,8 +7,8 @@ the files in place, so a repeated task leaves no second copy.
 Reading checks every record: its framing, its length and its payload's digest.
 After a failed check the reader looks for the next place where a valid record
 starts, a version line or a compressed member, and goes on there.  The bytes
-between are reported as a gap, so nothing disappears silently.  An archive is read
-by one task; keep its size within what a task can hold.
+between are reported as a gap, so nothing disappears silently.  One task reads an
+archive whole, so the writer bounds the bytes of each.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ from histloom.sources import files as fsx
 
 #: Smaller payloads are always written whole.
 MIN_SHARED_BYTES = 1000
-RECORDS_PER_FILE = 5000
-#: Bytes of records that a writing task hands over at once.
+#: An archive holds no more bytes than this, unless a single record does.
+ARCHIVE_BYTES = 128 << 20
+#: Bytes of records that a writing or reading task hands over at once.
 BATCH_BYTES = 8 << 20
+#: What a record's headers may take besides its address.
+HEADER_BYTES = 1000
 #: Compressed bytes unpacked at a time.
 MEMBER_STEP = 1 << 16
 END = "\r\n\r\n"
@@ -54,16 +57,18 @@ def _record(page: int | None, url: str | None, payload: bytes, digest: str, whol
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records joined to values that reach ``BATCH_BYTES`` with their last record, if enough follow."""
+    out, size = [], 0
     for batch in batches:
-        out, size = [], 0
         pages, urls, digests, wholes = (batch.column(i).to_pylist() for i in (0, 1, 3, 4))
         for row in zip(pages, urls, utf8_values(batch.column(2)), digests, wholes):
             out.append(_record(*row))
-            size += len(out[-1])
-            if size > BATCH_BYTES:
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
+            size += len(out[-1]) + len(END)
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array([END.encode().join(out)], pa.binary())], names=["value"])
                 out, size = [], 0
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
+    if out:
+        yield pa.RecordBatch.from_arrays([pa.array([END.encode().join(out)], pa.binary())], names=["value"])
 
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", text_column: str = "html") -> None:
@@ -71,6 +76,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
 
     A null text counts as empty.  Rows of one id and payload are all written whole if
     the id is the largest.  A page without an id is written whole, and none refers to it.
+    Archives stay within ``ARCHIVE_BYTES``; only a larger record has one to itself.
     """
     digest = F.sha1(F.coalesce(F.col(text_column), F.lit("")).cast("binary"))
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.col(text_column).alias("text"), digest.alias("digest"))
@@ -80,7 +86,9 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     revisits = stored(large.join(last, "digest").where("id < whole").distinct(), "revisits")
     joined = rows.join(sent_if_small(revisits), ["id", "digest"], "left").select("id", "url", "text", "digest", "whole")
     records = joined.mapInArrow(_records, "value binary").select(F.col("value").cast("string"))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    longest = rows.agg(F.max(F.coalesce(F.octet_length("text"), F.lit(0)) + F.coalesce(F.octet_length("url"), F.lit(0)))).first()[0] or 0
+    most = max(1, ARCHIVE_BYTES // (BATCH_BYTES + longest + HEADER_BYTES))
+    records.write.option("lineSep", END).option("maxRecordsPerFile", most).text(path)
 
 
 @dataclass
@@ -175,14 +183,19 @@ def _parse_member(data: bytes, start: int) -> list[Found]:
 def salvage(data: bytes) -> Iterator[Found]:
     """All valid records of an archive in order, and the gaps between them."""
     at, lost, problem = 0, None, ""
+    # where each kind of start comes next; searched again only once it is passed
+    following = dict.fromkeys((VERSION_LINE, MEMBER), -1)
     while at < len(data):
         try:
             found = _parse_member(data, at) if MEMBER.match(data, at) else [parse_record(data, at)]
         except Damaged as error:
             if lost is None:
                 lost, problem = at, str(error)
-            places = [m.start() for m in (VERSION_LINE.search(data, at + 1), MEMBER.search(data, at + 1)) if m]
-            at = min(places, default=len(data))
+            for start, place in following.items():
+                if place <= at:
+                    hit = start.search(data, at + 1)
+                    following[start] = hit.start() if hit else len(data)
+            at = min(following.values())
             continue
         if lost is not None:
             yield Found(lost, at, problem)
@@ -229,10 +242,23 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return archives.mapInArrow(_salvaged(with_payload), FIELDS)
 
 
+def without_gaps(found: DataFrame, log_path: str) -> DataFrame:
+    """The records of ``found``, as :func:`read_archives` gives them; its gaps are added to the log at ``log_path``.
+
+    The log has a row for each gap: the archive, its first byte, the byte after its last, and what was wrong.
+    """
+    found.where("problem is not null").select("archive", "start", "end", "problem").write.mode("append").parquet(log_path)
+    return found.where("problem is null")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes all pages to archives and reads them back: per page, its payload's size and digest and how it is stored."""
-    path = fsx.join(fsx.scratch_root(spark, "archives"), "pages")
-    write_archives(table(spark, data_dir, "pages"), path)
+    """Writes all pages to archives and reads them back: per page, its payload's size and digest and how it is stored.
+
+    Damaged places are logged in the folder ``gaps`` beside the archives.
+    """
+    root = fsx.scratch_root(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), fsx.join(root, "pages"))
+    found = stored(read_archives(spark, fsx.join(root, "pages"), with_payload=False).drop("payload"), "archived-records")
     page = {c: F.expr(f"cast(nullif(substring({c}, {len(PAGE) + 1}), '') as long)") for c in ("record_id", "refers_to")}
-    return read_archives(spark, path, with_payload=False).where("problem is null").select(
+    return without_gaps(found, fsx.join(root, "gaps")).select(
         page["record_id"].alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page["refers_to"].alias("refers_to"))

@@ -70,6 +70,42 @@ def test_gaps_are_reported(spark, scratch):
     assert len(got) == 3 and got[1] == (len(first), 5, "no version line")
 
 
+def test_gaps_are_logged(spark, scratch):
+    # a made-up archive whose second record is cut short
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    records = [made_up_record(k, f"page {k} " * 9) for k in range(3)]
+    with open(f"{scratch}/in/a.warc", "wb") as file:
+        file.write(records[0] + records[1][:-30] + records[2])
+    found = warc.read_archives(spark, f"{scratch}/in")
+    for _ in range(2):
+        assert sorted(r.record_id for r in warc.without_gaps(found, f"{scratch}/gaps").collect()) == ["urn:page:0", "urn:page:2"]
+    logged = spark.read.parquet(f"{scratch}/gaps").collect()
+    assert [(r.start, r.end, r.problem) for r in logged] == [(len(records[0]), len(records[0]) + len(records[1]) - 30, "wrong length")] * 2
+
+
+def test_archives_are_bounded_by_bytes(spark, scratch, monkeypatch):
+    import os
+
+    # the tasks keep their own bound for values, so the pages are large enough to reach it
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 24 << 20)
+    sizes = [3 << 20] * 12 + [11 << 20] + [10] * 50
+    pages = spark.range(len(sizes)).selectExpr("id page_id", "'u' url", f"repeat(char(97 + id % 26), array({','.join(map(str, sizes))})[int(id)]) html").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/out")
+    written = [os.path.getsize(f"{scratch}/out/{f}") for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
+    assert len(written) > 1 and max(written) <= 24 << 20
+    got = warc.read_archives(spark, f"{scratch}/out", with_payload=False).select("problem", "payload_bytes").collect()
+    assert not any(r.problem for r in got) and sorted(r.payload_bytes for r in got) == sorted(sizes)
+
+
+def test_many_damaged_places_take_little_time():
+    # made-up damage: thousands of version lines without a record, far from any compressed member
+    data = b"WARC/1.1\r\nnothing\r\n\r\n" * 20000 + made_up_record(1, "kept")
+    found = list(warc.salvage(data))
+    assert [f.payload for f in found if not f.problem] == [b"kept"] and len(found) == 2
+
+
 def test_empty_table(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
