@@ -2,10 +2,11 @@
 
 Templates hold the wording of common notices.  The index lists where each template
 has its rarest words, rare meaning few documents of the corpus have them.  Each
-template has its own, so notices in one file do not hide each other.  Where two of them
-stand as far apart as in a template, the template is laid over the text there, and counts
-as found if most of its words fit and its key phrases are all there.  A template lists so
-many words that no place where it fits is missed.
+template has its own, so notices in one file do not hide each other.  Where enough of them
+stand about as far apart as in a template, the template is laid over the text there.  It counts
+as found if most of its words fit, in order and with a few words added or left out, and
+its key phrases are all there.  A template lists so many words that no place where it fits
+is missed.
 
 A few phrases name a licence by themselves; all places of them are counted too.
 """
@@ -16,6 +17,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +56,38 @@ TEMPLATES = (
              ("attribution noncommercial",)),
     Template("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", ("attribution sharealike",)),
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
+    Template("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+             "published by the free software foundation either version 2 of the license", ("gnu general public license", "version 2")),
+    Template("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
+    Template("lgpl-3", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+             "published by the free software foundation either version 3 of the license", ("gnu lesser general public license", "version 3")),
+    Template("lgpl-3", "licensed under the gnu lesser general public license version 3", ("gnu lesser general public license version 3",)),
+    Template("lgpl-2.1", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as "
+             "published by the free software foundation either version 2 1 of the license", ("gnu lesser general public license", "version 2 1")),
+    Template("lgpl-2.1", "licensed under the gnu lesser general public license version 2 1", ("gnu lesser general public license version 2 1",)),
+    Template("agpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as "
+             "published by the free software foundation either version 3 of the license", ("gnu affero general public license", "version 3")),
+    Template("agpl-3", "licensed under the gnu affero general public license version 3", ("gnu affero general public license version 3",)),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the "
+             "above copyright notice and this permission notice appear in all copies", ("with or without fee", "appear in all copies")),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    Template("cc0-1", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+             ("waived all copyright",)),
+    Template("bsl-1", "distributed under the boost software license version 1 0", ("boost software license",)),
+    Template("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
+             ("eclipse public license",)),
 )
+#: Labels of the identifiers that follow ``SPDX-License-Identifier:``, as words.
+IDENTIFIERS = {
+    "mit": "mit", "apache 2 0": "apache-2", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "gpl 2 0": "gpl-2", "gpl 3 0": "gpl-3", "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3", "agpl 3 0": "agpl-3", "mpl 2 0": "mpl-2", "isc": "isc", "unlicense": "unlicense", "cc0 1 0": "cc0-1", "bsl 1 0": "bsl-1",
+    "epl 2 0": "epl-2", "cc by 4 0": "cc-by", "cc by sa 4 0": "cc-by-sa", "cc by nc 4 0": "cc-by-nc",
+}
+TEMPLATES += tuple(Template(label, f"spdx license identifier {name}", (f"license identifier {name}",)) for name, label in IDENTIFIERS.items())
 #: Share of a template's rarity that must fit where it is laid over the text.
 FIT = 0.8
+#: So many words a notice may have gained or lost at any place, against the template.
+SHIFT = 3
 
 #: Lower-case letters, digits and all characters beyond ASCII make words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -75,9 +106,13 @@ class NoticeIndex:
         self.rarity = {w: math.log((1 + documents) / (1 + having.get(w, 0))) + 0.01 for ws in self.words for w in ws}
         self.total = [sum(self.rarity[w] for w in words) for words in self.words]
         self.postings = defaultdict(list)
+        #: Rarity of its listed words that must be found wherever a template fits.
+        self.needed = []
         for number, words in enumerate(self.words):
-            for place in self._rarest(number):
+            listed = self._rarest(number)
+            for place in listed:
                 self.postings[words[place]].append((number, place))
+            self.needed.append(sum(self.rarity[words[p]] for p in listed) - (1 - FIT) * self.total[number] - 1e-9)
 
     def _rarest(self, number: int) -> list[int]:
         """Places of a template's rarest words, of which at least two fit wherever the template does."""
@@ -90,26 +125,51 @@ class NoticeIndex:
                 break
         return found
 
+    def _starts(self, number: int, votes: dict[int, set[int]]) -> set[int]:
+        """Where the template may start, given the listed places that vote for each start."""
+        starts, ordered = set(), sorted(votes)
+        for k, first in enumerate(ordered):
+            near = takewhile(lambda start: start <= first + SHIFT, ordered[k:])
+            places = set().union(*(votes[start] for start in near))
+            if sum(self.rarity[self.words[number][p]] for p in places) >= self.needed[number]:
+                starts.update(range(first - SHIFT, first + 1))
+        return starts
+
+    def fit(self, number: int, words: list[bytes], start: int) -> float:
+        """Share of the template's rarity that ``words`` have in order, each up to ``SHIFT`` words after its place from ``start`` on."""
+        best = [0.0] * (SHIFT + 2)
+        for at, word in enumerate(self.words[number], start):
+            now = [0.0] * (SHIFT + 2)
+            for k in range(SHIFT + 1):
+                # the template's word is missing here, or the text's is extra, or both are the same
+                now[k] = max(best[k + 1], now[k - 1] if k else 0.0)
+                if 0 <= at + k < len(words) and words[at + k] == word:
+                    now[k] = max(now[k], best[k] + self.rarity[word])
+            best = now
+        return max(best) / self.total[number]
+
+    def has_keys(self, number: int, words: list[bytes], start: int) -> bool:
+        there = words[max(0, start) : max(0, start + len(self.words[number]) + SHIFT)]
+        text = b" " + b" ".join(there) + b" "
+        return all(b" " + k.encode() + b" " in text for k in self.templates[number].keys)
+
     def search(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the templates found, each with the best fit."""
         if self.postings.keys().isdisjoint(words):
             return {}
-        votes: Counter = Counter()
+        votes: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for at, word in enumerate(words):
             if word in self.postings:
                 for number, place in self.postings[word]:
-                    votes[number, at - place] += 1
+                    votes[number][at - place].add(place)
         found: dict[str, float] = {}
-        for (number, start), count in votes.items():
-            expected, template = self.words[number], self.templates[number]
-            if count < min(2, len(expected)) or start < 0:
-                continue
-            there = words[start : start + len(expected)]
-            fit = sum(self.rarity[a] for a, b in zip(expected, there) if a == b) / self.total[number]
-            if fit >= FIT and fit > found.get(template.label, 0):
-                text = b" " + b" ".join(there) + b" "
-                if all(b" " + k.encode() + b" " in text for k in template.keys):
-                    found[template.label] = fit
+        for number, voted in votes.items():
+            label = self.templates[number].label
+            for start in self._starts(number, voted):
+                if self.has_keys(number, words, start):
+                    fit = min(1.0, self.fit(number, words, start))
+                    if fit >= FIT and fit > found.get(label, 0):
+                        found[label] = fit
         return found
 
 

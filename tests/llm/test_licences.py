@@ -56,5 +56,49 @@ def test_finds_each_of_several_notices(documents):
     assert got == {i: labels for i, (_, labels) in files.items()}
 
 
+def laid_everywhere(index, words):
+    """Best fit per label with every template laid at every place of the text."""
+    found = {}
+    for number, template in enumerate(index.templates):
+        for start in range(-lc.SHIFT - len(index.words[number]), len(words)):
+            fit = min(1.0, index.fit(number, words, start))
+            if fit >= lc.FIT and index.has_keys(number, words, start):
+                found[template.label] = max(fit, found.get(template.label, 0))
+    return found
+
+
+def test_search_equals_every_template_at_every_place():
+    rng = random.Random(5)
+    having = {w: rng.randrange(1, 900) for t in lc.TEMPLATES for w in lc.words_of(t.text.encode())}
+    index = lc.NoticeIndex(lc.TEMPLATES, 1000, having)
+    labels = set()
+    for _ in range(120):
+        words = []
+        for _ in range(rng.randrange(1, 4)):
+            part = list(index.words[rng.randrange(len(lc.TEMPLATES))])
+            for _ in range(rng.randrange(5)):
+                at = rng.randrange(len(part) + 1)
+                part[at : at + rng.randrange(2)] = [rng.choice([b"river", b"the", b"license", b"2"])] * rng.randrange(3)
+            words += [b"by"] * rng.randrange(3) + part
+        got = index.search(words)
+        assert got == laid_everywhere(index, words), words
+        labels |= got.keys()
+    assert labels == {t.label for t in lc.TEMPLATES}
+
+
+def test_common_licences_and_changed_notices(documents):
+    # made-up files with notices in the usual wording
+    mit = next(t.text for t in lc.TEMPLATES if t.label == "mit")
+    files = {1: ("# SPDX-License-Identifier: LGPL-3.0-or-later", "lgpl-3"), 2: ("// SPDX-License-Identifier: GPL-2.0-only\nint x;", "gpl-2"),
+             3: (mit.replace("obtaining a copy", "obtaining a full and complete copy"), "mit"), 4: (mit.replace("free of charge ", ""), "mit"),
+             5: ("Licensed under the GNU Lesser General Public License, version 3", "lgpl-3"),
+             6: ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+                 "that the above copyright notice and this permission notice appear in all copies.", "isc")}
+    filler = "the survey of the river and the lake was made by the town under the general plan of the public office"
+    docs = documents([(i, text) for i, (text, _) in files.items()] + [(i, f"{filler} {i} license 2 0 identifier") for i in range(10, 400)])
+    got = {r.doc_id: r.labels for r in lc.scan_licences(docs, lc.notice_index(docs)).where("labels != ''").collect()}
+    assert got == {i: labels for i, (_, labels) in files.items()}
+
+
 def test_empty_table(documents):
     assert lc.scan_licences(documents([]), lc.notice_index(documents([]))).count() == 0
