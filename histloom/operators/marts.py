@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from histloom.functions.stamps import flag, label, open_end
+from histloom.sources.published import PublishedTable
 from histloom.spec import INSERT_LABEL, HistorySpec
 
 FROM, TO, CURRENT, UPDATED = "sys_effective_from_dt", "sys_effective_to_dt", "sys_current_ind", "sys_updated_dt"
@@ -44,6 +45,20 @@ def dimension(history: DataFrame, spec: HistorySpec, attributes: list[str]) -> D
         (F.col("_last.sys_source_deleted_ind") == 1).alias("is_deleted"), "n_versions")
 
 
+def refreshed(table: PublishedTable, rows: DataFrame, key: list[str], number: str = "dimension_key") -> DataFrame:
+    """Makes ``rows`` the content of the stored ``table`` and returns it; ``number`` identifies a row for good.
+
+    A row whose ``key`` the table has keeps its number, with the other columns as they are
+    now.  New rows get numbers never used before, and rows no longer there are removed.
+    """
+    old = table.read()
+    if old is None:
+        return table.replace(table.numbered(rows, number), number)
+    matched = table.write_work(rows.join(old.select(number, *key), key, "left").select(number, *rows.columns), "matched")
+    added = table.numbered(matched.where(F.col(number).isNull()).drop(number), number)
+    return table.replace(matched.where(F.col(number).isNotNull()).unionByName(added), number)
+
+
 def with_details_over_time(history: DataFrame, details: DataFrame, on: dict[str, str], columns: list[str]) -> DataFrame:
     """Each version of ``history`` cut where its row in the history ``details`` changes.
 

@@ -13,6 +13,7 @@ from histloom.operators import deletes, marts, monitoring, timelines
 from histloom.plans import fin_core as fc
 from histloom.plans.jobs import open_store
 from histloom.plans.reports import inputs
+from histloom.sources.published import PublishedTable
 from histloom.spec import Run
 
 ACCOUNT, CONTACT = fc.ACCOUNT, fc.CONTACT
@@ -49,6 +50,11 @@ FROM numbered GROUP BY account_id, sys_environment_name, run
 """
 
 
+def refresh_account_dimension(table: PublishedTable, history: DataFrame) -> DataFrame:
+    """Brings the stored account dimension up to date with ``history``; each row keeps its ``dimension_key``."""
+    return marts.refreshed(table, marts.dimension(history, ACCOUNT, ATTRIBUTES), [*ACCOUNT.entity_key, "valid_from"])
+
+
 def account_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account version with its owner's details as they were known at each moment."""
     accounts = fc.history(spark, data_dir, ACCOUNT).select(

@@ -6,6 +6,7 @@ from builders import ITEM, feeds, history_df, landed, landing_df, version
 from histloom.operators import marts
 from histloom.plans.load import load_history
 from histloom.sources import files as fsx
+from histloom.sources.published import PublishedTable
 from histloom.sources.store import HistoryStore
 from histloom.spec import Run
 
@@ -29,3 +30,22 @@ def test_one_snapshot_remains_after_three_loads(spark):
         load_history(spark, store, ITEM, landing_df(spark, [landed(n, n, n)]), feeds(spark), run)
         assert store.read_history(ITEM).count() == n
     assert [fsx.exists(spark, c["snapshot"]) for c in store.commits(ITEM)] == [False, False, False, True]
+
+
+def test_refreshed_rows_keep_their_numbers(spark):
+    table = PublishedTable(spark, fsx.scratch_root(spark, "dimension"))
+
+    def refresh(*rows):
+        df = spark.createDataFrame(rows, "id long, since int, name string").repartition(3)
+        return {(r.id, r.since, r.name): r.number for r in marts.refreshed(table, df, ["id", "since"], "number").collect()}
+
+    assert table.read() is None
+    first = refresh((1, 1, "a"), (2, 1, "b"), (2, 5, None), (3, 1, "c"))
+    assert sorted(first.values()) == [1, 2, 3, 4]
+    second = refresh((1, 1, "new name"), (2, 1, "b"), (2, 6, "b"), (4, 1, None))
+    assert second[1, 1, "new name"] == first[1, 1, "a"] and second[2, 1, "b"] == first[2, 1, "b"]
+    assert {second[2, 6, "b"], second[4, 1, None]} == {5, 6}
+    assert refresh(*second) == second
+    # the highest number goes with its row and is not given again
+    assert refresh() == {} and refresh((9, 9, "z")) == {(9, 9, "z"): 7}
+    assert sum(n.startswith(("rows", "matched", "numbered")) for n in fsx.list_names(spark, table.root)) == 1
