@@ -49,7 +49,8 @@ def _by_first_letter(words: str) -> str:
 
 def plain_words(text: Column) -> Column:
     """The text with one space between words."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    # a single space stays as it is, so that most words need no replacement
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*| [\x20\x09-\x0D]+", " "))
 
 
 def template_words(text: Column, any_capital: bool = False) -> Column:
