@@ -88,6 +88,16 @@ def test_hot_key_rank_one_is_latest_per_key(spark, scratch):
     )
 
 
+def test_no_task_sorts_a_busy_key_whole(spark, scratch, monkeypatch):
+    one = landing_df(spark, [landed(1, 1, 1)])
+    busy = one.drop("ts").crossJoin(spark.range(250_000).withColumnRenamed("id", "ts")).select(one.columns)
+    monkeypatch.setattr(landing.fsx, "scratch_root", lambda _spark, name: f"{scratch}/{name}")
+    ranked = landing.rank_landing(busy, ITEM)
+    assert ranked.selectExpr("count(distinct key_sequence_num)", "max(key_sequence_num)").first() == (250_000, 250_000)
+    sorted_rows = spark.read.parquet(f"{scratch}/numbered").groupBy("_nwk_part").count()
+    assert sorted_rows.selectExpr("max(count)").first()[0] < 150_000
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
