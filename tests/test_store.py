@@ -95,3 +95,26 @@ def test_second_load_reads_bucketed_history_without_a_shuffle(spark, scratch):
     history_scans = [shuffled for paths, shuffled in scans if any(snapshot.rstrip("/") in p for p in paths)]
     assert history_scans, scans
     assert not any(history_scans), scans
+
+
+def test_staged_rows_reach_the_merge_without_a_shuffle(spark, scratch, monkeypatch):
+    hist = write_parquet(history_df(spark, [version(i, 1, 1) for i in range(1, 30)]), f"{scratch}/hist")
+    store = HistoryStore(spark, f"{scratch}/store")
+    store.adopt_history(ITEM, hist)
+    scans, write = [], store.write_history_work
+
+    def planned(spec, merged, *args, **kwargs):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        scans.extend(_scans(merged.select("*")._jdf.queryExecution().executedPlan()))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        return write(spec, merged, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_history_work", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _load(spark, store, scratch, [landed(1, 2, 2), landed(40, 1, 2)], 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    staged = [shuffled for paths, shuffled in scans if any(ITEM.work_table("ranked") in p for p in paths)]
+    assert staged and not any(staged), scans
