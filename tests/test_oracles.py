@@ -16,6 +16,7 @@ import pytest
 
 from histloom.plans import fin_core as fc
 from histloom.plans import jobs, marts, reports
+from histloom.spec import DuplicateKeyError
 
 TABLES = ["account_incr", "account_hist", "contact_incr", "contact_hist", "delete_feed", "sync_log", "table_ids", "load_log", "load_runs"]
 
@@ -114,8 +115,8 @@ def test_odd_load_fails_cleanly(spark, data_root):
     path = os.path.join(data_root, "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd folder")
-    store, src, outcome = jobs.load_once(spark, path, fc.ACCOUNT, "odd_load")
-    assert isinstance(outcome, Exception)
+    store, src, outcome = jobs.load_once(spark, path, fc.ACCOUNT, "odd_load", expected=(DuplicateKeyError,))
+    assert isinstance(outcome, DuplicateKeyError)
     assert src.pending_files() == [src.pending_files()[0]]
     before = spark.read.parquet(fc.history_path(path, fc.ACCOUNT))
     assert store.read_history(fc.ACCOUNT).exceptAll(before).count() == 0
