@@ -34,9 +34,16 @@ def _with_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops what the quality rules reject."""
-    (kept,) = unused_name(docs, "kept")
-    return rate_documents(docs).where(F.col(kept)).select(*docs.columns)
+    """Drops what the quality rules reject.
+
+    The verdict depends on text and language only.  It is stored by their hash, so that
+    the texts are not stored once more.
+    """
+    (rated,) = unused_name(docs, "rated")
+    marked = docs.withColumn(rated, F.xxhash64("text", F.col("text").isNull(), "lang"))
+    verdicts = rate_documents(marked.select("text", "lang", rated), keep_text=False)
+    rejected = stored(verdicts.where(~F.coalesce("kept", F.lit(False))).select(rated).distinct(), "rejected")
+    return marked.join(sent_if_small(rejected), rated, "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

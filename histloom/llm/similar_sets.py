@@ -9,13 +9,15 @@ percentage; a group is what links connect.  No link is missed:
   shingle hashes is cut into more than ``k`` parts, so some parts hold the same
   shingles in both sets.  Each subset of parts that may be such a one gives a
   signature.  Small sets use subsets of two parts, larger ones single parts.
-- Only sets that share a signature are compared, by exact counts.
+- Only sets that share a signature are compared.  Each set has a short bitmap that shows
+  how many shingles it lacks of another at least.  Exact counts decide on the pairs that
+  are left, so the shingles of few sets have to move.
 
 A signature may belong to thousands of near copies.  They are not compared pair by
-pair.  First the members are compared with one pivot, the one with the most company.
-Sets that are not connected then must also share one of their rarest shingles, which
-leaves few candidates.  These are compared with a few more pivots each round, until
-the members of each group are connected or all have been tried.  Equal sets count
+pair.  First the members are compared with one pivot, the one with the most company,
+then with a few.  Sets that are not connected then must also share one of their rarest
+shingles, which leaves few candidates.  These are compared with more pivots each round,
+until the members of each group are connected or all have been tried.  Equal sets count
 as one member throughout.
 """
 
@@ -27,7 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histloom.llm.common import Steps, WordNumbers, looked_up, mixed, sent_if_small, stored, table, utf8_values
@@ -38,8 +40,12 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Sets that may differ in no more shingles than this sign with pairs of parts.
 PAIRED_PARTS = 3
-#: Each round tries this many times the pivots of the one before.
+#: The second round tries so many pivots, which compares all members of a small group.
+FEW_PIVOTS = 16
+#: Each later round tries this many times the pivots of the one before.
 PIVOT_GROWTH = 4
+#: Bits of a set's bitmap, as a power of two.
+BITMAP_POWER = 11
 
 
 def shingles(text: bytes, size: int, numbers: WordNumbers) -> np.ndarray:
@@ -96,6 +102,13 @@ def _set_number(members: np.ndarray) -> int:
     return int(mixed(np.sum(mixed(members, 2), keepdims=True), len(members)).view(np.int64)[0])
 
 
+def bitmap(members: np.ndarray) -> np.ndarray:
+    """A bit for each shingle, several of which may share one."""
+    bits = np.zeros(1 << BITMAP_POWER, np.uint8)
+    bits[mixed(members, 3) >> np.uint64(64 - BITMAP_POWER)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
@@ -103,7 +116,8 @@ def _describe(size: int):
             sets = [shingles(t, size, numbers) for t in utf8_values(batch.column(1))]
             counts = pa.array([len(s) for s in sets], pa.int64())
             of = pa.array([_set_number(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, of], names=["id", "n", "set"])
+            bits = pa.array([bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, of, bits], names=["id", "n", "set", "bits"])
 
     return run
 
@@ -134,18 +148,37 @@ def _members(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
-            sets = [shingles(t, size, numbers).view(np.int64) for t in utf8_values(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["set", "members"])
+            sets = [shingles(t, size, numbers) for t in utf8_values(batch.column(1))]
+            # rows with the same id may have other texts
+            found = [(of, s.view(np.int64)) for of, s in zip(batch.column(0).to_pylist(), sets) if len(s) and _set_number(s) == of]
+            columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays(columns, names=["set", "members"])
 
     return run
 
 
+def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of sets that may be similar enough, by their ``bitmaps`` (set, n, bits).
+
+    A bit that only one set has stands for at least one shingle that the other lacks.
+    """
+    left, right = (bitmaps.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+
+    def lacking(here: str, there: str) -> Column:
+        alone = F.zip_with(here, there, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(alone, F.lit(0), lambda total, n: total + n)
+
+    most = F.least(F.col("n_a") - lacking("bits_a", "bits_b"), F.col("n_b") - lacking("bits_b", "bits_a"))
+    near = pairs.join(left, "a").join(right, "b").withColumn("most", most)
+    return near.where(F.col("most") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b").distinct()
+
+
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) of sets that are similar enough, by exact counts."""
     left, right = (members.select(F.col("set").alias(c), F.col("members").alias(f"in_{c}")) for c in "ab")
     both = F.size(F.array_intersect("in_a", "in_b"))
     union = F.size("in_a") + F.size("in_b") - both
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * union).select("a", "b").distinct()
 
 
 def _rare_groups(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -154,13 +187,14 @@ def _rare_groups(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame
     Sets of at least ``percent`` similarity share one of their first shingles, the
     rarest first, where "first" leaves out as many as they must have in common less one.
     """
-    each = members.join(sets, "set").select("set", "n", F.explode("members").alias("sign"))
+    each = members.join(sets, "set").select("set", "n", F.explode("members").alias("sign")).repartition("sign").distinct()
     each = each.withColumn("company", F.count("*").over(Window.partitionBy("sign")))
-    order, own = F.sort_array(F.collect_list(F.struct("company", "sign"))), F.count_if(F.col("company") == 1)
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    rare = each.groupBy("set", "n").agg(order.alias("rare"), own.alias("own"))
-    rare = rare.select("set", "n", "own", F.posexplode(F.slice("rare", F.lit(1), first)).alias("at", "rare"))
-    return rare.select("rare.sign", "set", "n", "own", "at", "rare.company").where("company > 1")
+    # shingles that only one set has come first in its order; they are counted but need not move
+    rare = each.where("company > 1").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("company", "sign"))).alias("rare"))
+    rare = rare.withColumn("own", (F.col("n") - F.size("rare")).cast("long"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1 - F.col("own")
+    rare = rare.select("set", "n", "own", F.posexplode(F.slice("rare", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("at", "rare"))
+    return rare.select("rare.sign", "set", "n", "own", (F.col("own") + F.col("at")).cast("int").alias("at"), "rare.company")
 
 
 def _unconnected(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -180,7 +214,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = texts.where("id is not null")
-    described = stored(texts.mapInArrow(_describe(size), "id long, n long, set long"), "sets")
+    described = stored(texts.mapInArrow(_describe(size), "id long, n long, set long, bits array<long>"), "sets")
     owners = described.where("id is not null and set is not null").groupBy("set").agg(F.min("id").alias("id"))
 
     steps = Steps()
@@ -194,8 +228,12 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_rows = steps.stored(open_rows, "shared")
 
     ids = steps.stored(open_rows.select("set").distinct().join(owners, "set"), "candidates")
-    members = known.join(sent_if_small(ids), "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
-    members = steps.stored(members.dropDuplicates(["set"]), "members")
+    bitmaps = steps.stored(described.join(sent_if_small(ids), ["id", "set"]).select("set", "n", "bits"), "bitmaps")
+
+    def members(sets: DataFrame) -> DataFrame:
+        wanted = sent_if_small(steps.stored(ids.join(sets.distinct(), "set"), "wanted"))
+        found = known.join(wanted, "id").select("set", "text").mapInArrow(_members(size), "set long, members array<long>")
+        return steps.stored(found, "members")
 
     links, roots, pivots = None, None, 1
     while not open_rows.isEmpty():
@@ -208,22 +246,26 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         alike = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) & (most * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
         pairs = ranked.join(chosen, "sign").where((F.col("place") > F.col("place_b")) & (F.col("root") != F.col("root_b")) & alike)
         pairs = steps.stored(pairs.select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct(), "pairs")
-        found = steps.stored(_linked(pairs, members, percent), f"linked-{pivots}")
-        if roots is None or not found.isEmpty():
+        possible = steps.stored(_possible(pairs, bitmaps, percent), "possible")
+        if roots is None or not possible.isEmpty():
+            of = members(possible.select(F.explode(F.array("a", "b")).alias("set")))
+            found = steps.stored(_linked(possible, of, percent), f"linked-{pivots}")
             links = found if links is None else links.union(found)
             roots = connected(links, steps)
         rest = steps.stored(_unconnected(ranked.where(F.col("place") > pivots).drop("place"), roots), "shared")
-        if pivots == 1 and not rest.isEmpty():
+        if pivots == FEW_PIVOTS and not rest.isEmpty():
             # many members of a signature may be alike but not linked; their rare shingles tell them apart
-            rest = steps.stored(_unconnected(_rare_groups(rest.select("set", "n").distinct(), members, percent), roots), "shared")
-        open_rows, pivots = rest, pivots * PIVOT_GROWTH
+            sets = steps.stored(rest.select("set", "n").distinct(), "rest")
+            rare = steps.stored(_rare_groups(sets, members(sets.select("set")), percent), "rare")
+            rest = steps.stored(_unconnected(rare, roots), "shared")
+        open_rows, pivots = rest, max(FEW_PIVOTS, pivots * PIVOT_GROWTH)
 
     groups = owners.select("set", F.col("id").alias("group"))
     if roots is not None:
         sets = stored(owners.join(roots, F.col("set") == F.col("node")).select("set", "id", "root"), "linked-sets")
         first = sets.groupBy("root").agg(F.min("id").alias("group"))
         groups = owners.join(looked_up(sets, "root", first).select("set", "group"), "set", "left").select("set", F.coalesce("group", "id").alias("group"))
-    found = looked_up(described, "set", stored(groups, "groups"))
+    found = looked_up(described.drop("bits"), "set", stored(groups, "groups"))
     steps.drop_all(docs.sparkSession)
     return found.select("id", F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "id")).alias("group"))
 

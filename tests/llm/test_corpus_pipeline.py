@@ -56,3 +56,22 @@ def test_empty_table(spark, scratch):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert pipeline.run(spark, scratch).count() == 0
+
+
+def test_quality_stage_stores_no_second_copy_of_texts(spark, monkeypatch):
+    from histloom.llm import fertility
+
+    tables, store = [], fertility.stored
+
+    def stored(df, name):
+        tables.append(store(df, name))
+        return tables[-1]
+
+    monkeypatch.setattr(fertility, "stored", stored)
+    words = ("the quick survey of rivers and lakes found that water levels had fallen in most places during long dry summer while farmers asked "
+             "for help with their fields animals because prices kept rising across every region").split()
+    text = " ".join(random.Random(8).choices(words, k=120))
+    rows = [(None, text, None, "web", 9, True, 7, 7), (None, "win " * 80, None, "web", 9, True, 7, 7), (1, None, text, "web", 9, True, 7, 7)]
+    kept = pipeline.good_documents(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert [r.text for r in kept] == [text]
+    assert all(t.where("text is not null").isEmpty() for t in tables if "text" in t.columns)

@@ -79,3 +79,22 @@ def test_components(spark):
 def test_empty_table_and_missing_or_repeated_ids(documents, rows):
     got = sorted((r.id or 0, r.n_shingles, r.group) for r in ss.similar_groups(documents(rows)).collect())
     assert got == ([] if not rows else [(0, 2, None), (1, 2, 1), (1, 2, 1)])
+
+
+def test_shingles_of_unlike_sets_are_not_compared(documents, monkeypatch):
+    rng, rows, compared = random.Random(5), [], []
+    for k in range(20):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        other = [f"x{i}" if i % 22 == 0 else w for i, w in enumerate(words)]  # about 70 % similar
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(other))]
+    rows.append((100, rows[0][1] + " end"))
+    exact = ss._linked
+
+    def linked(pairs, members, percent):
+        compared.append(members.count())
+        return exact(pairs, members, percent)
+
+    monkeypatch.setattr(ss, "_linked", linked)
+    got = {r.id: r.group for r in ss.similar_groups(documents(rows)).collect()}
+    assert got == {i: 0 if i == 100 else i for i, _ in rows}
+    assert compared == [2]
